@@ -69,9 +69,9 @@ def title_year(title: Column | str) -> Column:
     is no such pair or its text is not an integer.
     """
     t = trim_ws(title)
-    inner = F.regexp_extract(t, r"\(([^()]*)\)[^)]*$", 1)
+    inner = trim_ws(F.regexp_extract(t, r"\(([^()]*)\)[^)]*$", 1))
     has_pair = t.rlike(r"\([^()]*\)")
-    return F.when(has_pair, trim_ws(inner).try_cast("int"))
+    return F.when(has_pair & inner.rlike("^[+-]?[0-9]+$"), inner.try_cast("int"))
 
 
 def title_name(title: Column | str) -> Column:

@@ -66,7 +66,9 @@ def duck(tables_dir: str, sql: str):
 
 
 def _norm(v):
-    if v is None:
+    import pandas as pd
+
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -80,12 +82,8 @@ def _norm(v):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
-    try:
-        import pandas as pd
-        if v is pd.NaT:
-            return None
-    except Exception:
-        pass
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        v = v.item()
     return v
 
 

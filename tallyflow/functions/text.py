@@ -153,6 +153,16 @@ def utc_time(text: Column, pattern: str) -> Column:
     )
 
 
+def utc_compact_millis(text: Column) -> Column:
+    """Parse ``yyyyMMddHHmmssSSS`` (17 digits, UTC) to a timestamp, else null."""
+    seconds = utc_time(F.substring(text, 1, 14), "yyyyMMddHHmmss")
+    millis = F.substring(text, 15, 3)
+    ok = text.rlike("^[0-9]{17}$")
+    return F.when(
+        ok, F.timestamp_micros(F.unix_micros(seconds) + millis.cast("bigint") * F.lit(1000))
+    )
+
+
 def split_first(value: Column | str, delimiter: str) -> Column:
     """Head and remainder around the first delimiter; null without one."""
     parts = fields_literal(value, delimiter, 2)

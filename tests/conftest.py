@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -84,6 +85,8 @@ def _norm(v):
         v = v.replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = datetime.datetime.combine(v, datetime.time())
     return v
 
 

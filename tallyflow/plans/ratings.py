@@ -672,3 +672,15 @@ SELECT year, genre, mean_score, n FROM (
   WHERE year IS NOT NULL GROUP BY year, genre
 ) WHERE rk = 1
 """
+
+
+def nested_record_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings stored as one struct column per row, read back and flattened."""
+    from tallyflow.sources.files import read_flat, write_nested
+
+    folder = new_folder(spark, "ratings-nested")
+    write_nested(ratings(spark, tables_dir), folder)
+    return read_flat(spark, folder)
+
+
+RATINGS_ROWS_SQL = "SELECT user_id, movie_id, score, rated_at FROM ratings"

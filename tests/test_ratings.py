@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 from tallyflow.plans import ratings as R
 
@@ -70,3 +70,9 @@ def test_title_parts_examples(spark):
     )
     got = [(r.n, r.y) for r in df.select(title_name("title").alias("n"), title_year("title").alias("y")).collect()]
     assert got == [("Night Train", 1994), ("X (1997)", None), ("Untitled", None), ("Bad", None), ("Open", None)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_nested_roundtrip(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(R.nested_record_roundtrip(spark, tables), duck(tables, R.RATINGS_ROWS_SQL))

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 from tallyflow.plans import scores
 

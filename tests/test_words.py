@@ -1,4 +1,4 @@
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 from tallyflow.plans import words
 

@@ -10,6 +10,7 @@ from tallyflow.functions.text import genre_items, title_name, title_year
 from tallyflow.functions.udfs import register_row_count, register_title_length
 from tallyflow.operators.aggregate import sorted_value_lists
 from tallyflow.operators.ranking import top_k
+from tallyflow.operators.skew import hot_keys, with_salt
 from tallyflow.plans.ratings import age_band, ratings, viewers
 from tallyflow.workspace import new_folder, table
 
@@ -58,21 +59,27 @@ def title_length_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql("SELECT movie_id, title_length(title) AS title_length FROM films_for_length")
 
 
-# Number of sub-groups each title's rows are split into before the Python
-# aggregate runs, so that no single Python call sees all rows of a hot title.
+# The most frequent titles (found from a sample) have their rows split into
+# this many sub-groups before the Python aggregate runs, so that no single
+# Python call sees all rows of a hot title.
 ROW_COUNT_SPLITS = 32
+ROW_COUNT_HOT_TITLES = 8
 
 
-def viewer_count_udaf(spark: SparkSession, tables_dir: str, splits: int = ROW_COUNT_SPLITS) -> DataFrame:
+def viewer_count_udaf(
+    spark: SparkSession, tables_dir: str, splits: int = ROW_COUNT_SPLITS, hot: int = ROW_COUNT_HOT_TITLES
+) -> DataFrame:
     """Rows per title counted by a registered aggregate called from SQL.
 
-    The aggregate counts each of ``splits`` hash sub-groups of a title; SQL
-    then adds the partial counts, which is the aggregate's merge step.
+    The aggregate counts each sub-group of a title (one for most titles,
+    ``splits`` for the ``hot`` most frequent); SQL then adds the partial
+    counts, which is the aggregate's merge step.
     """
     register_row_count(spark)
-    ratings(spark, tables_dir).withColumn(
-        "split", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(splits))
-    ).createOrReplaceTempView("ratings_for_count")
+    r = ratings(spark, tables_dir)
+    with_salt(r, "movie_id", hot_keys(r, "movie_id", hot), splits, "split").createOrReplaceTempView(
+        "ratings_for_count"
+    )
     return spark.sql(
         """
         SELECT movie_id, CAST(sum(n) AS BIGINT) AS n

@@ -69,3 +69,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    A table stored as a few large row groups is read by a few tasks; heavy
+    per-row work (tokenising long texts, regular expressions over pages)
+    then runs on a few cores.  A large table already arrives in many more
+    partitions than there are cores, and is returned unchanged.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view (Spark Connect): leave the layout to Spark
+        return df
+    return df if current >= target else df.repartition(target)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import score_line_struct
 from tallyflow.operators.aggregate import group_extremes, mean_half_even, rounded_mean
 from tallyflow.operators.ranking import global_positions, top_n_per_group
-from tallyflow.workspace import new_folder, table
+from tallyflow.workspace import new_folder, spread, table
 
 
 def parse_score_lines(lines: DataFrame, line_col: str = "line", on_error: str = "null") -> DataFrame:
@@ -39,6 +39,49 @@ def parse_score_lines(lines: DataFrame, line_col: str = "line", on_error: str =
     raise ValueError(f"on_error must be 'null', 'drop' or 'fail', not {on_error!r}")
 
 
+_ASCII_WS = " \t\n\r\x0b\f"
+
+
+def parse_line_batches(batches):
+    """Parse batches of score lines with pandas string methods, batch by batch.
+
+    The same rules as :func:`parse_score_lines` with ``on_error='null'``:
+    trim, split on runs of ASCII white space, score from an all-digit third
+    field, ``ok`` for exactly three fields and a valid score.
+    """
+    import pandas as pd
+
+    for pdf in batches:
+        trimmed = pdf["line"].str.strip(_ASCII_WS)
+        parts = trimmed.map(lambda t: [] if t is None or t == "" else None)
+        split = trimmed.str.split(r"[ \t\n\r\x0b\f]+", regex=True)
+        parts = parts.where(parts.notna(), split)
+        size = parts.map(lambda p: len(p) if isinstance(p, list) else -1)
+        field = [parts.map(lambda p, i=i: p[i] if isinstance(p, list) and len(p) > i else None) for i in range(3)]
+        digits = field[2].map(lambda t: isinstance(t, str) and t.isascii() and t.isdigit())
+        value = field[2].where(digits).map(lambda t: int(t) if isinstance(t, str) else None)
+        score = value.map(lambda v: v if v is not None and v <= 2**31 - 1 else None)
+        yield pd.DataFrame(
+            {
+                "course": field[0],
+                "name": field[1],
+                "score": pd.array(score, dtype="Int32"),
+                "ok": (size == 3) & score.notna(),
+            }
+        )
+
+
+def score_line_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every score line parsed by user code running on batches of rows.
+
+    The per-partition form of :func:`score_line_parse`: rows reach Python as
+    Arrow batches (``mapInPandas``), for parsing rules that have no native
+    expression; the native form is the fast path for these rules.
+    """
+    lines = spread(table(spark, tables_dir, "score_lines").select("line"))
+    return lines.mapInPandas(parse_line_batches, "course string, name string, score int, ok boolean")
+
+
 def valid_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = table(spark, tables_dir, "score_lines")
     return parse_score_lines(lines, on_error="drop").select("course", "name", "score")

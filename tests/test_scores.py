@@ -69,3 +69,9 @@ def test_mean_half_even_exact(spark):
     t, n = rounded_mean(F.col("v"))
     got = dict(df.groupBy("g").agg(t.alias("t"), n.alias("n")).select("g", mean_half_even(F.col("t"), F.col("n"), 6)).collect())
     assert got == {"a": 1.02, "b": 1.02, "c": 1.0}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_batch_parse_equals_native_parse(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(scores.score_line_batches(spark, tables), duck(tables, scores.SCORE_LINE_PARSE_SQL))

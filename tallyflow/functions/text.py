@@ -88,6 +88,23 @@ def genre_items(genres: Column | str) -> Column:
 
 # --- score lines --------------------------------------------------------------
 
+def score_fields(df, parts_col: str):
+    """``(course, name, score, ok)`` from a column of split line fields.
+
+    The split is computed once, in its own projection, and every field is
+    taken from it.
+    """
+    parts = F.col(parts_col)
+    score = digits_to_int(F.get(parts, 2))
+    ok = F.coalesce((F.size(parts) == 3) & score.isNotNull(), F.lit(False))
+    return df.select(
+        F.get(parts, 0).alias("course"),
+        F.get(parts, 1).alias("name"),
+        score.alias("score"),
+        ok.alias("ok"),
+    )
+
+
 def score_line_struct(line: Column | str) -> Column:
     """Parse ``course name score``: a struct of course, name, score, ok.
 

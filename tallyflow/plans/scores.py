@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.functions.text import score_line_struct
+from tallyflow.functions.text import fields_ws, score_fields
 from tallyflow.operators.aggregate import group_extremes, mean_half_even, rounded_mean
 from tallyflow.operators.ranking import global_positions, top_n_per_group
 from tallyflow.workspace import new_folder, spread, table
@@ -23,7 +23,7 @@ def parse_score_lines(lines: DataFrame, line_col: str = "line", on_error: str =
     unparsable parts, ``'drop'`` keeps only good lines, ``'fail'`` stops the job
     with a ``bad score line`` error at the first bad line it meets.
     """
-    parsed = lines.select(score_line_struct(F.col(line_col)).alias("r")).select("r.*")
+    parsed = score_fields(lines.select(fields_ws(F.col(line_col)).alias("__f")), "__f")
     if on_error == "null":
         return parsed
     if on_error == "drop":

@@ -100,3 +100,35 @@ def salted_join(
     hot_part = left_hot.join(right_hot, [key, "__salt"]).select(*cols)
     rest_part = left_rest.join(right_rest, key).select(*cols)
     return hot_part.unionByName(rest_part)
+
+
+def group_splits(
+    df: DataFrame, key: str, max_rows: int, fraction: float = 0.01, seed: int = 0
+) -> DataFrame:
+    """``(key, splits)`` for every key estimated to hold more than ``max_rows / 2`` rows.
+
+    ``splits`` is the number of sub-groups that brings each below about
+    ``max_rows / 2`` rows.  Estimates come from a hash sample; at most
+    ``2 N / max_rows`` keys can qualify, which bounds the table's size.
+    """
+    half = max(max_rows // 2, 1)
+    sample = hash_sample(df.select(key).where(F.col(key).isNotNull()), fraction, seed)
+    est = sample.groupBy(key).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("__est"))
+    return est.where(F.col("__est") > F.lit(half)).select(
+        key, F.ceil(F.col("__est") / F.lit(half)).cast("int").alias("splits")
+    )
+
+
+def with_bounded_groups(
+    df: DataFrame, key: str, max_rows: int, salt_col: str = "salt", fraction: float = 0.01, seed: int = 0
+) -> DataFrame:
+    """Add a salt that splits every large group into sub-groups of bounded size.
+
+    Keys estimated above ``max_rows / 2`` rows get a salt spread over as many
+    values as needed; every other key gets salt 0.  The split table holds at
+    most ``2 N / max_rows`` rows and is broadcast.
+    """
+    splits = group_splits(df, key, max_rows, fraction, seed)
+    tagged = df.join(F.broadcast(splits), key, "left")
+    salt = F.when(F.col("splits").isNotNull(), F.pmod(row_identity(df), F.col("splits"))).otherwise(F.lit(0))
+    return tagged.withColumn(salt_col, salt.cast("int")).drop("splits")

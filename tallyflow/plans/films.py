@@ -10,7 +10,7 @@ from tallyflow.functions.text import genre_items, title_name, title_year
 from tallyflow.functions.udfs import register_row_count, register_title_length
 from tallyflow.operators.aggregate import sorted_value_lists
 from tallyflow.operators.ranking import top_k
-from tallyflow.operators.skew import hot_keys, with_salt
+from tallyflow.operators.skew import with_bounded_groups
 from tallyflow.plans.ratings import age_band, ratings, viewers
 from tallyflow.workspace import new_folder, table
 
@@ -59,27 +59,21 @@ def title_length_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.sql("SELECT movie_id, title_length(title) AS title_length FROM films_for_length")
 
 
-# The most frequent titles (found from a sample) have their rows split into
-# this many sub-groups before the Python aggregate runs, so that no single
-# Python call sees all rows of a hot title.
-ROW_COUNT_SPLITS = 32
-ROW_COUNT_HOT_TITLES = 8
+# Largest number of rows one call of the Python aggregate is given: titles
+# estimated (from a sample) to hold more are split into sub-groups.
+ROW_COUNT_GROUP_ROWS = 1_000_000
 
 
-def viewer_count_udaf(
-    spark: SparkSession, tables_dir: str, splits: int = ROW_COUNT_SPLITS, hot: int = ROW_COUNT_HOT_TITLES
-) -> DataFrame:
+def viewer_count_udaf(spark: SparkSession, tables_dir: str, max_rows: int = ROW_COUNT_GROUP_ROWS) -> DataFrame:
     """Rows per title counted by a registered aggregate called from SQL.
 
     The aggregate counts each sub-group of a title (one for most titles,
-    ``splits`` for the ``hot`` most frequent); SQL then adds the partial
-    counts, which is the aggregate's merge step.
+    several for titles with more than about ``max_rows / 2`` rows); SQL then
+    adds the partial counts, which is the aggregate's merge step.
     """
     register_row_count(spark)
     r = ratings(spark, tables_dir)
-    with_salt(r, "movie_id", hot_keys(r, "movie_id", hot), splits, "split").createOrReplaceTempView(
-        "ratings_for_count"
-    )
+    with_bounded_groups(r, "movie_id", max_rows, "split").createOrReplaceTempView("ratings_for_count")
     return spark.sql(
         """
         SELECT movie_id, CAST(sum(n) AS BIGINT) AS n

@@ -9,8 +9,8 @@ seconds"}`` for a long-running job.
 
 Aggregating jobs run in update mode and store only the rows that changed
 in each micro-batch; :func:`tallyflow.streaming.sinks.final_state` reads the
-current value of every key.  Replayed deliveries are dropped with a
-watermark on arrival, so the de-duplication state stays bounded.
+current value of every key.  Replayed deliveries are dropped by
+:func:`tallyflow.sources.topics.once_per_message` before any counting.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ from tallyflow.functions.text import (
     utc_time,
     whole_number,
 )
+from tallyflow.operators.joins import bounded_broadcast
 from tallyflow.operators.ranking import top_n_per_group
 from tallyflow.sources.topics import of_topic, once_per_message
 from tallyflow.streaming import ledger as ledger_table
-from tallyflow.streaming.sinks import changelog, final_state, write_batch
+from tallyflow.streaming.sinks import changelog, write_batch
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -123,15 +124,15 @@ def access_blocklist(
     """Drop access lines from listed addresses; emit ``(ip, rest)`` of the others.
 
     ``blocked`` is a static table with an ``ip`` column (trimmed here, an
-    address listed twice is one entry), joined to the stream by broadcast:
-    a blocklist is bounded by the number of listed addresses.
+    address listed twice is one entry), joined to the stream by broadcast
+    when its row count is within the broadcast limit.
     """
     parts = split_first(trim_ws(F.col("value")), "##")
     lines = once_per_message(of_topic(log, "access")).select(
         "partition", "offset", trim_ws(parts["head"]).alias("ip"), parts["rest"].alias("rest")
     ).where(F.col("ip").isNotNull())
     listed = blocked.select(trim_ws(F.col("ip")).alias("ip")).where(F.col("ip").isNotNull()).distinct()
-    kept = lines.join(F.broadcast(listed), "ip", "left_anti").select("partition", "offset", "ip", "rest")
+    kept = lines.join(bounded_broadcast(listed, blocked), "ip", "left_anti").select("partition", "offset", "ip", "rest")
     return _start(kept.writeStream.format("parquet").option("path", out), checkpoint, trigger, name)
 
 
@@ -213,14 +214,14 @@ def access_window_hits(
 
 
 def shop_leaderboard(
-    log: DataFrame, totals: str, board: str, checkpoint: str, top: int = 3,
+    log: DataFrame, board: str, checkpoint: str, top: int = 3,
     trigger: dict | None = None, name: str | None = None,
 ) -> StreamingQuery:
     """Running sales per (category, brand) and, after every batch, the top brands.
 
-    The running totals are streaming state; each batch stores the totals it
-    changed, then ranks the current totals of every category and stores that
-    leaderboard under the batch id.
+    The running totals are streaming state (complete mode hands every batch
+    the current total of every key); each batch ranks them per category and
+    stores that leaderboard under its batch id.
     """
     f = fields_ws(F.col("value"))
     sales = once_per_message(of_topic(log, "shop")).where(F.size(f) >= 3).select(
@@ -228,13 +229,11 @@ def shop_leaderboard(
     )
     running = sales.groupBy("category", "brand").agg(F.count(F.lit(1)).alias("sales"))
 
-    def per_batch(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, totals, batch_id)
-        current = final_state(changed.sparkSession, totals, ["category", "brand"])
+    def per_batch(current: DataFrame, batch_id: int) -> None:
         ranked = top_n_per_group(current, ["category"], [F.col("sales").desc(), F.col("brand").asc()], top)
         write_batch(ranked.select("category", F.col("rank").cast("int"), "brand", "sales"), board, batch_id)
 
-    writer = running.writeStream.outputMode("update").foreachBatch(per_batch)
+    writer = running.writeStream.outputMode("complete").foreachBatch(per_batch)
     return _start(writer, checkpoint, trigger, name)
 
 

@@ -103,3 +103,15 @@ def test_packed_examples(spark):
     assert got[2].c is None and got[2].b12 is None
     assert got[3].a == "7" and got[3].c == ""
     assert got[3].b12 == "A -> 7|B -> 14"
+
+
+def test_bounded_groups_split_large_keys(spark):
+    from pyspark.sql import functions as F
+    from tallyflow.operators.skew import with_bounded_groups
+
+    df = spark.range(0, 20000).select(F.when(F.col("id") < 12000, F.lit(1)).otherwise(F.col("id") % 50).alias("k"))
+    salted = with_bounded_groups(df, "k", max_rows=2000, fraction=0.5)
+    sizes = salted.groupBy("k", "salt").count().collect()
+    assert max(r["count"] for r in sizes) < 2000
+    assert sum(r["count"] for r in sizes) == 20000
+    assert {r.k for r in sizes if r.salt > 0} == {1}

@@ -54,6 +54,15 @@ def hot_keys(
     return top.select(F.col("rank").cast("int"), key, est.alias(est_col))
 
 
+def fixed_keys(keys: DataFrame) -> DataFrame:
+    """Evaluate a small key table once and keep it as literal rows.
+
+    For tables bounded by construction (the top ``k`` keys): later plans that
+    use the key set several times then do not re-run the sample that found it.
+    """
+    return keys.sparkSession.createDataFrame(keys.collect(), keys.schema)
+
+
 def with_salt(df: DataFrame, key: str, hot: DataFrame, salts: int, salt_col: str = "salt") -> DataFrame:
     """Add a salt: a row hash modulo ``salts`` for hot keys, 0 for the rest."""
     flags = hot.select(key).distinct().withColumn("__hot", F.lit(True))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import key_set, split_by_keys
-from tallyflow.operators.skew import hot_keys, salted_aggregate, salted_join
+from tallyflow.operators.skew import fixed_keys, hot_keys, salted_aggregate, salted_join
 from tallyflow.plans.ratings import films, ratings
 from tallyflow.plans.words import documents_text
 
@@ -48,7 +48,7 @@ def skew_salted_join(
 ) -> DataFrame:
     """Ratings inner-joined to titles with hot titles spread over tasks."""
     r = ratings(spark, tables_dir)
-    hot = hot_keys(r, "movie_id", hot_k) if hot_k > 0 else key_set(spark, [], "movie_id", "bigint")
+    hot = fixed_keys(hot_keys(r, "movie_id", hot_k)) if hot_k > 0 else key_set(spark, [], "movie_id", "bigint")
     j = salted_join(r, films(spark, tables_dir), "movie_id", hot, salts)
     return j.select("user_id", "movie_id", "score", "rated_at", "title", "genres")
 

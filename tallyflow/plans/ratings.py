@@ -674,6 +674,25 @@ SELECT year, genre, mean_score, n FROM (
 """
 
 
+def ratings_with_title_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every counted rating with its title's highest, lowest and mean score.
+
+    The figures a window over each title would attach to every row, computed
+    as one aggregate per title joined back on ``movie_id``: a title that
+    holds a large share of the ratings is combined map-side instead of being
+    gathered into one window task.
+    """
+    r = counted_ratings(spark, tables_dir)
+    total, count = rounded_mean(F.col("score"))
+    stats = r.groupBy("movie_id").agg(
+        F.max("score").alias("max_score"), F.min("score").alias("min_score"),
+        total.alias("__t"), count.alias("__n"),
+    ).select("movie_id", "max_score", "min_score", mean_half_even(F.col("__t"), F.col("__n"), 6).alias("mean_score"))
+    return r.join(stats, "movie_id").select(
+        "user_id", "movie_id", "score", "rated_at", "max_score", "min_score", "mean_score"
+    )
+
+
 def nested_record_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings stored as one struct column per row, read back and flattened."""
     from tallyflow.sources.files import read_flat, write_nested
@@ -684,3 +703,11 @@ def nested_record_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RATINGS_ROWS_SQL = "SELECT user_id, movie_id, score, rated_at FROM ratings"
+
+RATINGS_WITH_TITLE_STATS_SQL = f"""
+SELECT user_id, movie_id, score, rated_at,
+       max(score) OVER (PARTITION BY movie_id) AS max_score,
+       min(score) OVER (PARTITION BY movie_id) AS min_score,
+       {_half_even('sum(score::HUGEINT) OVER (PARTITION BY movie_id)', 'count(*) OVER (PARTITION BY movie_id)::HUGEINT')} AS mean_score
+FROM {_COUNTED}
+"""

@@ -99,7 +99,7 @@ def signal_salted_range_scan(
     )
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ------------------------------------------------
 
 PERSON_CELLS_SQL = """
 WITH l AS (SELECT row_key, family || ':' || qualifier AS c, arg_max(value, version) AS v

@@ -77,7 +77,7 @@ def word_counter_map(
     return spark.createDataFrame(list(values.items()), "counter string, value bigint")
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ------------------------------------------------
 
 _TOKENS = r"(SELECT unnest(string_split_regex(text, '[ \t\n\r\x0b\f]+')) AS word FROM documents)"
 

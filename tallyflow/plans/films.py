@@ -122,7 +122,7 @@ def viewer_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return viewers(spark, tables_dir).select("user_id", "age", age_band(F.col("age")).alias("band"))
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ------------------------------------------------
 
 _WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 

@@ -467,7 +467,7 @@ def ratings_best_genre_per_year(spark: SparkSession, tables_dir: str) -> DataFra
     return top.select("year", "genre", "mean_score", F.col("n").cast("bigint"))
 
 
-# --- reference SQL (DuckDB dialect) ----------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ----------------------------------------------
 # Shared pieces: WS is the six ASCII white-space characters; counted ratings,
 # viewers once per user, title year and name as described in the module doc.
 

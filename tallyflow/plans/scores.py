@@ -166,7 +166,7 @@ def key_value_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(out).withColumnRenamed("value", "line")
 
 
-# Reference SQL (DuckDB dialect).  VALID_SCORES_SQL is the common parse of a
+# Expected results as SQL (DuckDB dialect).  VALID_SCORES_SQL is the common parse of a
 # score line; the six characters are the ASCII white space.
 VALID_SCORES_SQL = r"""
 WITH t AS (SELECT trim(line, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS s FROM score_lines),

@@ -88,7 +88,7 @@ def skew_two_stage_word_count(
     return spark.sql(SALTED_WORD_COUNT_SQL, args={"hot": hot, "salts": salts})
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ------------------------------------------------
 
 PER_TITLE_TOTALS_SQL = """
 SELECT movie_id, count(*)::BIGINT AS n, sum(score) AS score_sum FROM ratings GROUP BY movie_id

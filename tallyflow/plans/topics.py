@@ -71,7 +71,7 @@ def access_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------------
+# --- expected results as SQL (DuckDB dialect) ------------------------------------------------
 
 _WS = "(' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
 

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare row sets."""
+"""Comparison helpers: run expected-result SQL in DuckDB and compare row sets."""
 
 from __future__ import annotations
 

@@ -52,6 +52,7 @@ def test_partition_profile_covers_all_rows(spark, sf001):
 
 
 def test_quarantine_reasons(spark):
+    # made-up ratings: null, out-of-range and repeated rows
     raw = spark.createDataFrame(
         [(1, 1, None, 5), (1, 1, 0.0, 5), (1, 1, 6.0, 5), (1, 1, 3.0, 5), (1, 1, 3.0, 5)],
         "user_id bigint, movie_id bigint, score double, rated_at bigint",

@@ -36,6 +36,7 @@ def lines_df(spark, lines):
 
 
 def test_parse_modes(spark):
+    # made-up score lines, several deliberately malformed
     df = lines_df(spark, ["math ann 90", "  math  bob\t87 ", "", "math cy", "math dee 9O", "math eve 8 x", "Math fay 100"])
     rows = scores.parse_score_lines(df).collect()
     assert [r.ok for r in rows] == [True, True, False, False, False, False, True]

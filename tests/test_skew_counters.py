@@ -85,6 +85,7 @@ def test_packed_examples(spark):
     from pyspark.sql import functions as F
     from tallyflow.functions.packed import packed_add, packed_get
 
+    # made-up counter strings, one with a duplicated name
     df = spark.createDataFrame(
         [("A -> 100|C -> 99",), ("",), (None,), ("A -> 1|A -> 7|B -> 2",)], "p string"
     )

@@ -87,6 +87,7 @@ def test_page_title_edge_cases(spark):
     from pyspark.sql import functions as F
     from tallyflow.functions.html import first_title
 
+    # made-up pages, some deliberately untidy
     pages = [
         ("<html><head><TITLE>A &amp; B &#233;</TITLE></head></html>",),
         ("<script>var s='<title>no</title>';</script><title> yes </title>",),

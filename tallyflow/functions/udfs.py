@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from tallyflow.workspace import ship_package
+
 
 @pandas_udf(T.IntegerType())
 def code_point_length(s: pd.Series) -> pd.Series:
@@ -26,8 +28,10 @@ def row_count(v: pd.Series) -> int:
 
 
 def register_title_length(spark: SparkSession, name: str = "title_length") -> None:
+    ship_package(spark)
     spark.udf.register(name, code_point_length)
 
 
 def register_row_count(spark: SparkSession, name: str = "row_count") -> None:
+    ship_package(spark)
     spark.udf.register(name, row_count)

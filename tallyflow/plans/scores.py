@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyflow.functions.text import fields_ws, score_fields
 from tallyflow.operators.aggregate import group_extremes, mean_half_even, rounded_mean
 from tallyflow.operators.ranking import global_positions, top_n_per_group
-from tallyflow.workspace import new_folder, spread, table
+from tallyflow.workspace import new_folder, ship_package, spread, table
 
 
 def parse_score_lines(lines: DataFrame, line_col: str = "line", on_error: str = "null") -> DataFrame:
@@ -78,6 +78,7 @@ def score_line_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     Arrow batches (``mapInPandas``), for parsing rules that have no native
     expression; the native form is the fast path for these rules.
     """
+    ship_package(spark)
     lines = spread(table(spark, tables_dir, "score_lines").select("line"))
     return lines.mapInPandas(parse_line_batches, "course string, name string, score int, ok boolean")
 

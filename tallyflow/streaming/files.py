@@ -44,7 +44,9 @@ def line_file_counts(
 ) -> StreamingQuery:
     """Running line count per file, fed by the user-written line-file source."""
     from tallyflow.streaming.line_source import register
+    from tallyflow.workspace import ship_package
 
+    ship_package(spark)
     register(spark)
     lines = spark.readStream.format("line_files").option("path", folder).load()
     counts = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))

@@ -55,7 +55,6 @@ def gateway_clean_relay(
     log: DataFrame,
     out: str,
     ledger: str,
-    rejects: str,
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
@@ -63,22 +62,19 @@ def gateway_clean_relay(
     """Clean gateway records into seven '|'-joined fields and publish them.
 
     Per micro-batch, in this order: the valid lines ``(partition, offset,
-    line)`` are stored under ``out``; the number of rejected records goes to
-    ``rejects``; then the next offset per partition goes to ``ledger``.
+    line)`` are stored under ``out``; then, per topic partition, the next
+    offset to read and the number of rejected records go to ``ledger``
+    (read it with :func:`tallyflow.streaming.ledger.read_ledger`).
     """
     msgs = once_per_message(of_topic(log, "gateway")).select(
         "topic", "partition", "offset", gateway_line(F.col("value")).alias("line")
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch.persist()  # read twice: the lines, then the ledger
         try:
             write_batch(batch.where(F.col("line").isNotNull()).select("partition", "offset", "line"), out, batch_id)
-            counts = batch.agg(
-                F.count_if(F.col("line").isNull()).alias("rejected"), F.count(F.lit(1)).alias("records")
-            )
-            write_batch(counts, rejects, batch_id)
-            ledger_table.record(batch, ledger, batch_id)
+            ledger_table.record(batch, ledger, batch_id, rejected=F.count_if(F.col("line").isNull()))
         finally:
             batch.unpersist()
 
@@ -96,25 +92,17 @@ def resume_from_ledger(
 
 
 def rate_limited_intake(
-    log: DataFrame, out: str, sizes: str, checkpoint: str, topic: str = "gateway",
+    log: DataFrame, out: str, checkpoint: str, topic: str = "gateway",
     trigger: dict | None = None, name: str | None = None,
 ) -> StreamingQuery:
-    """Copy one topic batch by batch, recording each batch's size.
+    """Copy one topic batch by batch under the batch id, dropping no row.
 
     The cap on records per batch belongs to the source (``maxOffsetsPerTrigger``
-    for Kafka, ``maxFilesPerTrigger`` for files); no row is dropped.
+    for Kafka, ``maxFilesPerTrigger`` for files); the stored batch ids show
+    how the rows were spread over batches.
     """
     msgs = once_per_message(of_topic(log, topic)).select("partition", "offset", "value")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch, out, batch_id)
-            write_batch(batch.agg(F.count(F.lit(1)).alias("records")), sizes, batch_id)
-        finally:
-            batch.unpersist()
-
-    return _start(msgs.writeStream.foreachBatch(per_batch), checkpoint, trigger, name)
+    return _start(msgs.writeStream.foreachBatch(changelog(out)), checkpoint, trigger, name)
 
 
 def access_blocklist(
@@ -248,6 +236,9 @@ def status_running_bytes(
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     from tallyflow.streaming.state import STATE_SCHEMA, TOTALS_SCHEMA, add_bytes
+    from tallyflow.workspace import ship_package
+
+    ship_package(log.sparkSession)
 
     f = access_fields(F.col("value"))
     lines = once_per_message(of_topic(log, "access")).where(F.size(f) == 5).select(

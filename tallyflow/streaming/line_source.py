@@ -97,4 +97,16 @@ class LineFilesSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source for ``format("line_files")``.
+
+    Spark instantiates a Python source in a planning process of its own,
+    which may not see files added for executors; the source's classes are
+    therefore serialized by value, so neither side needs this package
+    installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(LineFilesSource)

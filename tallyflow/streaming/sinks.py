@@ -8,7 +8,8 @@ never appends twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,3 +68,21 @@ def run_available(query: StreamingQuery, timeout_s: float = 600) -> StreamingQue
     if exc is not None:
         raise RuntimeError(str(exc))
     return query
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Start stream queries inside this block with ``n`` shuffle (state) partitions.
+
+    A stateful query fixes its number of state partitions when it first
+    starts and keeps it in its checkpoint; size it to the state and the
+    cluster, not to the batch default.  The session setting is restored on
+    leaving the block; queries already started keep theirs.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -8,8 +8,10 @@ without that setting gets a private temporary folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +88,40 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:  # no RDD view (Spark Connect): leave the layout to Spark
         return df
     return df if current >= target else df.repartition(target)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Jobs that run Python on executors (pandas functions, the user state
+    update, the line-file source) call this first.  The package's modules
+    are zipped once per application on the driver and added with
+    ``addPyFile``, which copies them to every executor; a cluster that
+    already ships the package (``--py-files``) is unaffected.
+    """
+    try:
+        sc = spark.sparkContext
+        key = sc.applicationId
+    except Exception:  # Spark Connect: ship as a session artifact instead
+        sc, key = None, f"session-{id(spark)}"
+    if key in _SHIPPED:
+        return
+    import tallyflow
+
+    package = os.path.dirname(os.path.abspath(tallyflow.__file__))
+    base = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="tallyflow-pkg-"), "tallyflow.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, base))
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(key)

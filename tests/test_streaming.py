@@ -47,7 +47,7 @@ class Log:
 
 def test_gateway_relay_cleans_counts_rejects_and_records_offsets(spark):
     log = Log(spark)
-    out, ledger, rejects = (new_folder(spark, n) for n in ("lines", "ledger", "rejects"))
+    out, ledger = new_folder(spark, "lines"), new_folder(spark, "ledger")
     first = log_rows("gateway", [
         gateway(FIFTEEN),                               # valid
         gateway(FIFTEEN[:14]),                          # 14 fields
@@ -57,14 +57,14 @@ def test_gateway_relay_cleans_counts_rejects_and_records_offsets(spark):
         None,                                           # null value
     ])
     log.append(first)
-    run_available(jobs.gateway_clean_relay(log.stream(), out, ledger, rejects, log.checkpoint))
+    run_available(jobs.gateway_clean_relay(log.stream(), out, ledger, log.checkpoint))
     # a replay of offset 0 and one new message arrive later
     log.append([first[0]] + log_rows("gateway", [gateway(FIFTEEN[:14] + [""])], start_offset=6))
-    run_available(jobs.gateway_clean_relay(log.stream(), out, ledger, rejects, log.checkpoint))
+    run_available(jobs.gateway_clean_relay(log.stream(), out, ledger, log.checkpoint))
     lines = {r.offset: r.line for r in read_changelog(spark, out).collect()}
     expected = "f0|f1|f2|f3:f5|f4:f6|f13|f14"
     assert lines == {0: expected, 3: expected, 4: expected, 6: "f0|f1|f2|f3:f5|f4:f6|f13|"}
-    assert sum(r.rejected for r in spark.read.parquet(rejects).collect()) == 3
+    assert sum(r.rejected for r in spark.read.parquet(ledger).collect()) == 3
     marks = ledger_table.read_ledger(spark, ledger).collect()
     assert [(r.topic, r.partition, r.next_offset) for r in marks] == [("gateway", 0, 7)]
 

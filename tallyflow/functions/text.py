@@ -105,23 +105,6 @@ def score_fields(df, parts_col: str):
     )
 
 
-def score_line_struct(line: Column | str) -> Column:
-    """Parse ``course name score``: a struct of course, name, score, ok.
-
-    Missing fields are null; ``score`` is the integer value of an all-digit
-    third field; ``ok`` is true only for exactly three fields and a valid score.
-    """
-    parts = fields_ws(line)
-    score = digits_to_int(F.get(parts, 2))
-    ok = F.coalesce((F.size(parts) == 3) & score.isNotNull(), F.lit(False))
-    return F.struct(
-        F.get(parts, 0).alias("course"),
-        F.get(parts, 1).alias("name"),
-        score.alias("score"),
-        ok.alias("ok"),
-    )
-
-
 # --- message-log records ------------------------------------------------------
 
 GATEWAY_MARK = "<<<!>>>"

@@ -7,8 +7,6 @@ before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,7 +147,3 @@ def group_extremes(
         .distinct()
     )
     return stats.join(top, group).join(bottom, group)
-
-
-def first_non_null(cols: Sequence[str]) -> Column:
-    return F.coalesce(*[F.col(c) for c in cols])

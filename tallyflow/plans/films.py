@@ -55,8 +55,9 @@ def first_films(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 def title_length_udf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title lengths in code points through a function registered for SQL."""
     register_title_length(spark)
-    films(spark, tables_dir).createOrReplaceTempView("films_for_length")
-    return spark.sql("SELECT movie_id, title_length(title) AS title_length FROM films_for_length")
+    return spark.sql(
+        "SELECT movie_id, title_length(title) AS title_length FROM {films}", films=films(spark, tables_dir)
+    )
 
 
 # Largest number of rows one call of the Python aggregate is given: titles
@@ -73,13 +74,13 @@ def viewer_count_udaf(spark: SparkSession, tables_dir: str, max_rows: int = ROW_
     """
     register_row_count(spark)
     r = ratings(spark, tables_dir)
-    with_bounded_groups(r, "movie_id", max_rows, "split").createOrReplaceTempView("ratings_for_count")
     return spark.sql(
         """
         SELECT movie_id, CAST(sum(n) AS BIGINT) AS n
-        FROM (SELECT movie_id, row_count(score) AS n FROM ratings_for_count GROUP BY movie_id, split)
+        FROM (SELECT movie_id, row_count(score) AS n FROM {rows} GROUP BY movie_id, split)
         GROUP BY movie_id
-        """
+        """,
+        rows=with_bounded_groups(r, "movie_id", max_rows, "split"),
     )
 
 

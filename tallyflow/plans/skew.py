@@ -72,7 +72,7 @@ FROM (
     SELECT word,
            CASE WHEN word = :hot THEN pmod(xxhash64(doc_key, pos), :salts) ELSE 0 END AS salt
     FROM (SELECT doc_key, posexplode(filter(split(text, '\\\\s+'), t -> t != '')) AS (pos, word)
-          FROM (SELECT monotonically_increasing_id() AS doc_key, text FROM documents_text))
+          FROM (SELECT monotonically_increasing_id() AS doc_key, text FROM {documents}))
   )
   GROUP BY word, salt
 )
@@ -84,8 +84,9 @@ def skew_two_stage_word_count(
     spark: SparkSession, tables_dir: str, hot: str = "the", salts: int = 2
 ) -> DataFrame:
     """Word count in SQL whose first stage splits one hot word over salts."""
-    documents_text(spark, tables_dir).createOrReplaceTempView("documents_text")
-    return spark.sql(SALTED_WORD_COUNT_SQL, args={"hot": hot, "salts": salts})
+    return spark.sql(
+        SALTED_WORD_COUNT_SQL, args={"hot": hot, "salts": salts}, documents=documents_text(spark, tables_dir)
+    )
 
 
 # --- expected results as SQL (DuckDB dialect) ------------------------------------------------

@@ -18,7 +18,7 @@ whose skew is absorbed by partial aggregation.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -693,6 +693,21 @@ def ratings_with_title_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def title_daily_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title and UTC day: counted ratings that day and the running count to date.
+
+    Ratings are counted per (title, day) first; the running count is a window
+    over each title's days, so a title holds one row per day in the window
+    whatever its number of ratings.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / F.lit(86400)).cast("int"))
+    daily = counted_ratings(spark, tables_dir).groupBy("movie_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("movie_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("movie_id", "day", "n", F.sum("n").over(w).alias("running_n"))
+
+
 def nested_record_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings stored as one struct column per row, read back and flattened."""
     from tallyflow.sources.files import read_flat, write_nested
@@ -711,3 +726,10 @@ SELECT user_id, movie_id, score, rated_at,
        {_half_even('sum(score::HUGEINT) OVER (PARTITION BY movie_id)', 'count(*) OVER (PARTITION BY movie_id)::HUGEINT')} AS mean_score
 FROM {_COUNTED}
 """
+
+TITLE_DAILY_RATING_COUNTS_SQL = f"""
+SELECT movie_id, day, n, (sum(n) OVER (PARTITION BY movie_id ORDER BY day))::BIGINT AS running_n FROM (
+  SELECT movie_id, DATE '1970-01-01' + CAST(floor(rated_at / 86400) AS INTEGER) AS day, count(*)::BIGINT AS n
+  FROM {_COUNTED} GROUP BY ALL
+)
+"""

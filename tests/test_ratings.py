@@ -31,6 +31,7 @@ CASES = [
     (R.ratings_best_per_genre, R.RATINGS_BEST_PER_GENRE_SQL),
     (R.ratings_best_genre_per_year, R.RATINGS_BEST_GENRE_PER_YEAR_SQL),
     (R.ratings_with_title_stats, R.RATINGS_WITH_TITLE_STATS_SQL),
+    (R.title_daily_rating_counts, R.TITLE_DAILY_RATING_COUNTS_SQL),
 ]
 
 

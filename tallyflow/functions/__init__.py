@@ -1,0 +1 @@
+"""Column expressions and registered SQL functions."""

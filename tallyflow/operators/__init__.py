@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: rankings, aggregates, windows, joins, skew."""

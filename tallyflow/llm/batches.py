@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,14 +40,58 @@ def map_texts(
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
 
-def word_hashes(text: str, lower: bool = False) -> np.ndarray:
-    """64-bit hashes of the words of a text: runs of anything but ASCII white space.
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BYTE_CODES = np.random.default_rng(3).integers(0, 2**63, 256, dtype=np.uint64)
+_FOLDED_CODES = _BYTE_CODES[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
+#: An odd number and its inverse modulo 2**64.
+_BASE = 0x5851F42D4C957F2D
+_INVERSE = pow(_BASE, -1, 2**64)
+
+#: A text is hashed in stretches of about this many bytes, cut at white space.
+_STRETCH = 1 << 18
+_GAP = re.compile(rb"[ \t\n\v\f\r]")
+
+
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse."""
+    ones = np.ones(1, np.uint64)
+    return tuple(np.cumprod(np.concatenate([ones, np.full(size, b, np.uint64)])) for b in (_BASE, _INVERSE))
+
+
+def words_of(data: bytes, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of UTF-8 text, and the bytes where they start and end.
 
-    ``lower`` folds A to Z only.
+    A word is a run of anything but ASCII white space.  ``lower`` folds A to Z
+    only.  The hash of a word is a polynomial of its bytes, taken as the
+    difference of two running sums over the text.
     """
-    data = text.encode("utf-8", "surrogatepass")
-    words = (data.lower() if lower else data).split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    found, at = [], 0
+    while at < len(data) or not found:
+        gap = _GAP.search(data, at + _STRETCH)
+        end = gap.start() if gap else len(data)
+        raw = np.frombuffer(data, np.uint8, end - at, at) if end > at else np.empty(0, np.uint8)
+        inside = np.zeros(len(raw) + 2, np.int8)
+        inside[1:-1] = ~_WHITE[raw]
+        edges = np.flatnonzero(np.diff(inside))
+        starts, ends = edges[::2], edges[1::2]
+        powers, inverses = _powers(_STRETCH if len(raw) <= _STRETCH else 1 << len(raw).bit_length())
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum((_FOLDED_CODES if lower else _BYTE_CODES)[raw] * powers[: len(raw)], out=sums[1:])
+        found.append(((sums[ends] - sums[starts]) * inverses[starts], starts + at, ends + at))
+        at = max(end, at + 1)
+    return found[0] if len(found) == 1 else tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def word_hashes(text: str, lower: bool = False) -> np.ndarray:
+    """The hashes of :func:`words_of` for a string."""
+    return words_of(text.encode("utf-8", "surrogatepass"), lower)[0]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(min(1, len(values)), bool), values[1:] != values[:-1]])]
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

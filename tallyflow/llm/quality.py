@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import map_texts, saved, window_hashes, word_hashes
+from tallyflow.llm.batches import map_texts, saved, window_hashes, word_hashes, words_of
 from tallyflow.workspace import table
 
 #: Common function words of English, German, French and Spanish.
@@ -79,7 +79,8 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     of times that each common word occurs.
     """
     kinds = _class_of_bytes()
-    places = {w.encode(): i for i, w in enumerate(dict.fromkeys(COMMON_WORDS))}
+    common = np.concatenate([word_hashes(w) for w in dict.fromkeys(COMMON_WORDS)])
+    order = np.argsort(common)
 
     def measure(texts: list[str]) -> list:
         counts, profiles = [], []
@@ -87,11 +88,11 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             data = text.encode("utf-8", "surrogatepass")
             in_bytes = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
             classes = np.bincount(kinds, in_bytes, N_CLASSES + 1)[:N_CLASSES]
-            words = word_hashes(text)
-            found = [places[w] for w in data.lower().split() if w in places]
-            common = np.bincount(np.array(found, np.int64), minlength=len(places))
+            words, folded = words_of(data)[0], words_of(data, lower=True)[0]
+            place = order[np.searchsorted(common, folded, sorter=order).clip(max=len(common) - 1)]
+            uses = np.bincount(place[common[place] == folded], minlength=len(common))
             counts.append((len(words), classes.sum() - classes[3], classes[4], repeated_lines(text), repeated_words(words)))
-            profiles.append(np.concatenate([classes, common]).astype(np.int64))
+            profiles.append(np.concatenate([classes, uses]).astype(np.int64))
         columns = np.array(counts, np.int64).reshape(-1, 5).T
         return [pa.array(c) for c in columns] + [pa.array(profiles, pa.list_(pa.int64()))]
 

@@ -2,7 +2,7 @@
 
 A text's signature holds the lowest bits of its MinHash values, one symbol for
 each.  Texts of the wanted similarity differ in more than ``limit`` symbols only
-once in a million times.  The first symbols are cut into so many chunks that two
+once in a hundred thousand times.  The first symbols are cut into so many chunks that two
 signatures within the limit differ in at most one symbol of some chunk; each
 text is filed under every chunk with every single symbol left out, so any such
 pair meets in a bucket.
@@ -29,9 +29,9 @@ from tallyflow.llm.components import connected_components
 from tallyflow.workspace import table
 
 #: Symbols (bytes) of a signature, and how many of them the chunks cover.
-SYMBOLS, FILED_SYMBOLS = 128, 60
+SYMBOLS, FILED_SYMBOLS = 256, 60
 #: Chance that a pair just as similar as asked for has a larger signature distance than looked for.
-MISSED = 1e-6
+MISSED = 1e-5
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**31, SYMBOLS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -132,9 +132,12 @@ def open_pairs(cells: DataFrame, limit: int, percent: int) -> DataFrame:
         for batch in batches:
             pairs = [np.empty((0, 2), np.int64)]
             for _, cross, members in cells_of(batch):
-                node, n, component, block, signatures = (members[c] for c in ("node", "n", "component", "block", "signature"))
+                node, n, component, block, signatures, shareable = (
+                    members[c] for c in ("node", "n", "component", "block", "signature", "shareable")
+                )
                 for i in range(len(node) - 1):
-                    fits = (component[i + 1 :] != component[i]) & (100 * np.minimum(n[i + 1 :], n[i]) >= percent * np.maximum(n[i + 1 :], n[i]))
+                    most = np.minimum(shareable[i + 1 :], shareable[i])
+                    fits = (component[i + 1 :] != component[i]) & (100 * most >= percent * (n[i + 1 :] + n[i] - most))
                     if cross:
                         fits &= block[i + 1 :] != block[i]
                     others = i + 1 + np.flatnonzero(fits)
@@ -154,25 +157,38 @@ def open_pairs(cells: DataFrame, limit: int, percent: int) -> DataFrame:
     return cells.mapInArrow(run, "a bigint, b bigint")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose full shingle sets are as similar as asked for."""
-    pairs = saved(pairs, "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    ids = nodes.join(wanted, "content").select(id_col).distinct()
+def shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
+    """``node`` and ``shingles``, the full sets of the wanted nodes, from their texts."""
 
     def sets(texts: list[str]) -> list:
         found = [shingle_set(t, size) for t in texts]
         return [pa.array([content_id(s) for s in found], pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
 
+    ids = nodes.join(wanted, F.col("content") == F.col("node")).select(id_col).distinct()
     texts = docs.select(id_col, text_col).join(ids, id_col, "left_semi")
-    known = map_texts(texts, id_col, text_col, "content bigint, shingles array<bigint>", sets).join(wanted, "content", "left_semi")
-    known = saved(known.dropDuplicates(["content"]), "shingle-sets")
-    of = lambda c: known.select(F.col("content").alias(c), F.col("shingles").alias(f"of_{c}"))
+    known = map_texts(texts, id_col, text_col, "node bigint, shingles array<bigint>", sets).drop(id_col)
+    return saved(known.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are as similar as asked for."""
+    of = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     compared = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
     return compared.where(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b")
 
 
+def with_shareable(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds ``shareable``: how many of a member's shingles any other member has.
+
+    No pair has more in common than the lesser of its two numbers, which rules
+    out most pairs of a large group whose texts each have changes of their own.
+    """
+    single = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("texts"), F.min("node").alias("node"))
+    own = single.where("texts = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return members.join(own, "node", "left").withColumn("shareable", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -196,13 +212,18 @@ def near_duplicates(
     counts = saved(shared.groupBy("key").count(), "bucket-sizes")
 
     limit = distance_limit(SYMBOLS, percent)
-    confirm = lambda pairs: confirmed(pairs, docs, nodes, shingle_words, percent, id_col, text_col)
-    links = saved(confirm(closest_pairs(bucket_cells(shared, counts), limit)), "links")
+    sets_of = lambda wanted: shingle_sets(wanted.distinct(), docs, nodes, shingle_words, id_col, text_col)
+    pairs = saved(closest_pairs(bucket_cells(shared, counts), limit), "closest-pairs")
+    links = saved(confirmed(pairs, sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), percent), "links")
+
     groups = connected_components(links)
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     undecided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
-    cells = bucket_cells(grouped, undecided.where("low != high").select("key", "count"))
-    more = confirm(open_pairs(cells, limit, percent))
+    undecided = saved(undecided.where("low != high").select("key", "count"), "undecided-buckets")
+    members = grouped.join(undecided.select("key"), "key", "left_semi")
+    sets = sets_of(members.select("node"))
+    pairs = saved(open_pairs(bucket_cells(with_shareable(members, sets), undecided), limit, percent), "open-pairs")
+    more = confirmed(pairs, sets, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "content")
 
     joined = nodes.select("content", id_col).join(groups, "content", "left").withColumn("component", F.coalesce("component", "content"))

@@ -20,11 +20,12 @@ def packed_score_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rows are counted per ``(viewer, score)`` first, so what one viewer
     gathers is bounded by its number of distinct scores.
     """
-    per_score = ratings(spark, tables_dir).groupBy("user_id", "score").agg(F.count(F.lit(1)).alias("n"))
+    whole = F.col("score").cast("bigint").alias("score")
+    per_score = ratings(spark, tables_dir).groupBy("user_id", whole).agg(F.count(F.lit(1)).alias("n"))
     entry = F.when(
         F.col("score").isNotNull(),
         F.struct(
-            F.concat(F.lit("s"), F.col("score").cast("bigint").cast("string")).alias("name"),
+            F.concat(F.lit("s"), F.col("score").cast("string")).alias("name"),
             F.col("n").alias("value"),
         ),
     )
@@ -49,18 +50,19 @@ def counted_word_count(
 ) -> tuple[str, dict[str, int]]:
     """Run the word-count job once, counting tokens equal to each name.
 
-    The counters are observed on the token rows of the same pass that feeds
-    the count; the job's table is written once and its folder returned.
+    The counters are observed on the counted words as they are written, after
+    the shuffle, so a map task that runs twice is not counted twice.  The job's
+    table is written once and its folder returned.
     """
     unique = list(dict.fromkeys(names))
     obs = Observation("word_counters")
-    metrics = [F.count_if(F.col("word") == F.lit(n)).alias(f"c{i}") for i, n in enumerate(unique)]
-    tokens = word_rows(documents_text(spark, tables_dir), "text").observe(obs, *metrics)
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    metrics = [F.sum(F.when(F.col("word") == F.lit(w), F.col("n"))).alias(f"c{i}") for i, w in enumerate(unique)]
+    tokens = word_rows(documents_text(spark, tables_dir), "text")
+    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")).observe(obs, *metrics)
     out = new_folder(spark, "word-counts")
     counts.write.mode("error").parquet(out)
     got = obs.get
-    return out, {n: int(got[f"c{i}"]) for i, n in enumerate(unique)}
+    return out, {n: int(got[f"c{i}"] or 0) for i, n in enumerate(unique)}
 
 
 def word_counter_metric(spark: SparkSession, tables_dir: str, word: str = "the") -> DataFrame:

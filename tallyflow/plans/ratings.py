@@ -137,15 +137,19 @@ def ratings_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_rating_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings right-joined to titles: every title, rated or not."""
+    """Every title with each of its ratings, rated or not.
+
+    An inner join and the unrated titles beside it: unlike an outer join from
+    the titles, that lets Spark broadcast the titles or split a hot one.
+    """
     f = films(spark, tables_dir).select("movie_id", "title")
-    joined = ratings(spark, tables_dir).join(small(f, f), "movie_id", "right")
-    return joined.select("movie_id", "title", "user_id", "score", "rated_at")
+    rated = ratings(spark, tables_dir).join(small(f, f), "movie_id").select("movie_id", "title", "user_id", "score", "rated_at")
+    return rated.unionByName(unrated_films(spark, tables_dir), allowMissingColumns=True)
 
 
 def unrated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Titles whose id occurs in no rating."""
-    rated = ratings(spark, tables_dir).select("movie_id")
+    rated = ratings(spark, tables_dir).select("movie_id").distinct()
     return films(spark, tables_dir).join(rated, "movie_id", "left_anti").select("movie_id", "title")
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.operators.joins import key_set, split_by_keys
-from tallyflow.operators.skew import fixed_keys, hot_keys, salted_aggregate, salted_join
+from tallyflow.operators.skew import fixed_keys, hash_fraction, hot_keys, salted_aggregate, salted_join
 from tallyflow.plans.ratings import films, ratings
 from tallyflow.plans.words import documents_text
+from tallyflow.workspace import table
 
 SALTS = 8
 
@@ -60,8 +61,14 @@ def split_by_hot_keys(spark: SparkSession, tables_dir: str, hot: Sequence[int] =
 
 
 def sample_ratings(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of ratings (each row kept with ``fraction``)."""
-    return ratings(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A repeatable Bernoulli sample of ratings (each row kept with ``fraction``).
+
+    A row is drawn by its place in its file, so the sample does not depend on
+    how the files are split into tasks.
+    """
+    rows = table(spark, tables_dir, "ratings")
+    draw = hash_fraction(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")))
+    return rows.where(draw < F.lit(fraction))
 
 
 SALTED_WORD_COUNT_SQL = """

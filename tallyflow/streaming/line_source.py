@@ -1,8 +1,9 @@
 """A user-written streaming source: text files of lines in a folder.
 
-The driver lists the folder and hands out files as offsets (a file is
-never read twice: the offset is the number of files taken, in the order
-they were first seen).  Each file of a micro-batch is one input partition,
+The driver lists the folder and hands out files as offsets: the offset is the
+number of files taken, in the order in which they were first seen.  That order
+is kept in the folder's ``_order``, so that an offset means the same files
+after a restart and no file is lost or read twice.  Each file of a micro-batch is one input partition,
 read on an executor, which emits ``(file, line_no, line)`` rows with
 1-based line numbers.  Any file system that Arrow can open (local, HDFS,
 object stores) works, given a path or URI that executors can reach.
@@ -10,6 +11,8 @@ object stores) works, given a path or URI that executors can reach.
 
 from __future__ import annotations
 
+import io
+import json
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -44,16 +47,31 @@ class LineFilesStreamReader(DataSourceStreamReader):
         self.seen: list[str] = []
 
     def _refresh(self) -> None:
+        """Load the known order of files and put new files at its end."""
         from pyarrow import fs
 
         filesystem, root = _filesystem(self.uri)
+        order = f"{root}/_order"
+        filesystem.create_dir(order)
+        entries = sorted(i.path for i in filesystem.get_file_info(fs.FileSelector(order)) if i.path.endswith(".json"))
+        for path in entries:
+            if int(path.rsplit("/", 1)[-1].removesuffix(".json")) >= len(self.seen):
+                with filesystem.open_input_stream(path) as entry:
+                    self.seen.extend(json.loads(entry.read()))
+        known = set(self.seen)
         infos = filesystem.get_file_info(fs.FileSelector(root, recursive=False))
         fresh = [
             i for i in infos
-            if i.type == fs.FileType.File and not i.base_name.startswith((".", "_")) and i.path not in self.seen
+            if i.type == fs.FileType.File and not i.base_name.startswith((".", "_")) and i.path not in known
         ]
         fresh.sort(key=lambda i: (i.mtime_ns or 0, i.path))
-        self.seen.extend(i.path for i in fresh)
+        if fresh:
+            # Written under another name first: a half-written entry is never read.
+            entry = f"{order}/{len(self.seen):012d}.json"
+            with filesystem.open_output_stream(f"{entry}.new") as out:
+                out.write(json.dumps([i.path for i in fresh]).encode())
+            filesystem.move(f"{entry}.new", entry)
+            self.seen.extend(i.path for i in fresh)
 
     def initialOffset(self) -> dict:
         return {"files": 0}
@@ -71,12 +89,9 @@ class LineFilesStreamReader(DataSourceStreamReader):
     def read(self, partition: FileSlice) -> Iterator[tuple]:
         filesystem, _ = _filesystem(partition.uri)
         with filesystem.open_input_stream(partition.path) as stream:
-            data = stream.read().decode("utf-8")
-        lines = data.split("\n")
-        if lines and lines[-1] == "":
-            lines.pop()
-        for number, text in enumerate(lines, start=1):
-            yield (partition.name, number, text)
+            lines = io.TextIOWrapper(stream, encoding="utf-8", newline="\n")
+            for number, line in enumerate(lines, start=1):
+                yield (partition.name, number, line.removesuffix("\n"))
 
     def commit(self, end: dict) -> None:
         return None

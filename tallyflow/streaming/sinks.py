@@ -58,10 +58,14 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     return snaps.join(F.broadcast(last), BATCH_COL).drop(BATCH_COL)
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 600) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish, raising its failure."""
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to finish, raising its failure.
+
+    It may take as long as its input needs; with ``timeout_s`` a query that
+    runs longer is stopped and a ``TimeoutError`` raised.
+    """
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     exc = query.exception()

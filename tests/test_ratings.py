@@ -79,3 +79,13 @@ def test_title_parts_examples(spark):
 def test_nested_roundtrip(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same_rows(R.nested_record_roundtrip(spark, tables), duck(tables, R.RATINGS_ROWS_SQL))
+
+
+def test_titles_without_ratings(spark, tmp_path):
+    """Made-up tables with one title that nobody rated."""
+    spark.createDataFrame([(1, "A (1990)", "x"), (2, "B (1991)", "x")], "movie_id bigint, title string, genres string").write.parquet(f"{tmp_path}/films.parquet")
+    ratings = "user_id bigint, movie_id bigint, score double, rated_at bigint"
+    spark.createDataFrame([(7, 1, 4.0, 9), (8, 1, 5.0, 9), (8, 3, 5.0, 9)], ratings).write.parquet(f"{tmp_path}/ratings.parquet")
+    assert [tuple(r) for r in R.unrated_films(spark, str(tmp_path)).collect()] == [(2, "B (1991)")]
+    rows = sorted(tuple(r) for r in R.film_rating_coverage(spark, str(tmp_path)).collect())
+    assert rows == [(1, "A (1990)", 7, 4.0, 9), (1, "A (1990)", 8, 5.0, 9), (2, "B (1991)", None, None, None)]

@@ -81,29 +81,36 @@ def test_sample_size_and_repeatable(spark, sf01):
     assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
 
 
+def test_sample_does_not_depend_on_splits(spark, sf01):
+    key = "spark.sql.files.maxPartitionBytes"
+    whole = sorted(map(str, skew.sample_ratings(spark, sf01).collect()))
+    spark.conf.set(key, "64k")
+    try:
+        assert sorted(map(str, skew.sample_ratings(spark, sf01).collect())) == whole
+    finally:
+        spark.conf.unset(key)
+
+
 def test_packed_examples(spark):
     from pyspark.sql import functions as F
     from tallyflow.functions.packed import packed_add, packed_get
 
     # made-up counter strings, one with a duplicated name
-    df = spark.createDataFrame(
-        [("A -> 100|C -> 99",), ("",), (None,), ("A -> 1|A -> 7|B -> 2",)], "p string"
-    )
+    packed = [("late -> 3|lost -> 41",), ("",), (None,), ("late -> 5|late -> 8|sent -> 2",)]
+    df = spark.createDataFrame(packed, "p string")
     got = df.select(
-        packed_get(F.col("p"), F.lit("C")).alias("c"),
-        packed_get(F.col("p"), F.lit("A")).alias("a"),
-        packed_add(F.col("p"), F.lit("B"), F.lit(12)).alias("b12"),
-        packed_add(F.col("p"), F.lit("C"), F.lit(1)).alias("c1"),
+        packed_get(F.col("p"), F.lit("lost")).alias("lost"),
+        packed_get(F.col("p"), F.lit("late")).alias("late"),
+        packed_add(F.col("p"), F.lit("made"), F.lit(6)).alias("made"),
+        packed_add(F.col("p"), F.lit("lost"), F.lit(9)).alias("more"),
         packed_get(F.col("p"), F.lit("")).alias("blank"),
     ).collect()
-    assert got[0].c == "99" and got[0].a == "100"
-    assert got[0].b12 == "A -> 100|B -> 12|C -> 99"
-    assert got[0].c1 == "A -> 100|C -> 100"
-    assert got[0].blank is None
-    assert got[1].c is None and got[1].b12 == ""
-    assert got[2].c is None and got[2].b12 is None
-    assert got[3].a == "7" and got[3].c == ""
-    assert got[3].b12 == "A -> 7|B -> 14"
+    assert (got[0].lost, got[0].late, got[0].blank) == ("41", "3", None)
+    assert (got[0].made, got[0].more) == ("late -> 3|lost -> 41|made -> 6", "late -> 3|lost -> 50")
+    assert (got[1].lost, got[1].made) == (None, "")
+    assert (got[2].lost, got[2].made) == (None, None)
+    assert (got[3].late, got[3].lost) == ("8", "")
+    assert got[3].made == "late -> 8|made -> 6|sent -> 2"
 
 
 def test_bounded_groups_split_large_keys(spark):

@@ -95,7 +95,32 @@ def test_page_title_edge_cases(spark):
         ("<p>no title here</p>",),
         (None,),
         ("<!-- <title>hidden</title> --><title>shown</title>",),
+        ("<script>if (a<!--b) x()</script><title>first</title>",),
+        ("<title>Use <b>bold</b> text</title>",),
     ]
     df = spark.createDataFrame(pages, "html string")
     got = [r.t for r in df.select(first_title(F.col("html")).alias("t")).collect()]
-    assert got == ["A & B é", "yes", "unclosed", None, None, "shown"]
+    assert got == ["A & B é", "yes", "unclosed", None, None, "shown", "first", "Use <b>bold</b> text"]
+
+
+def test_element_text_by_id_and_tag():
+    from tallyflow.functions.html import element_text
+
+    # made-up pages, some deliberately untidy
+    page = "<!--<h1>no</h1>--><script>'<h1 id=a>'</script><p id=A>x</p><H1 id=a> Tea &amp; <b>milk</b><script>z</script></h1><div id='d'>1<div>2</div>3</div>4"
+    assert element_text(page, None, "h1") == element_text(page, "a", "p") == "Tea & milk"
+    assert element_text(page, "d", "h1") == "123"
+    assert element_text(page, "D", "h1") is None
+    assert element_text("<h1></h1>", None, "H1") == ""
+    assert element_text("<h1>open <i", None, "h1").startswith("open")
+    assert element_text("<br id=b>text", "b", "h1") == ""
+    assert element_text(None, None, "h1") is None
+
+
+def test_element_text_of_every_page(spark, sf01):
+    from tallyflow.plans import pages
+
+    rows = pages.page_element_text(spark, sf01, tag="title").collect()
+    titles = {r.page_id: r.title for r in pages.page_title_text(spark, sf01).collect()}
+    assert any(titles.values())
+    assert {r.page_id: r.text for r in rows} == titles

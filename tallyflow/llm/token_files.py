@@ -63,7 +63,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each file that was written.
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = sizes.select("part", before.alias("before"))
-    return files.join(offsets, "part").withColumn("start", F.col("start") + F.col("before")).drop("before", "part")
+    return files.join(F.broadcast(offsets), "part").withColumn("start", F.col("start") + F.col("before")).drop("before", "part")
 
 
 def with_checksums(encoded: DataFrame, ids_col: str = "ids") -> DataFrame:

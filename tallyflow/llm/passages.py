@@ -93,6 +93,18 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return chains
 
 
+def accompanied(matches: list[dict]) -> list[dict]:
+    """Matches of one text with another seed that some text shares within a passage's length.
+
+    A passage leaves several seeds, though not always with the same source; a
+    lone one is a phrase that two texts have by chance.
+    """
+    matches = sorted(matches, key=lambda m: m["at"])
+    places = [m["at"] for m in matches]
+    gaps = [PASSAGE_WORDS + 1, *(b - a for a, b in zip(places, places[1:])), PASSAGE_WORDS + 1]
+    return [m for i, m in enumerate(matches) if min(gaps[i], gaps[i + 1]) <= PASSAGE_WORDS]
+
+
 def uncovered(chains: list[tuple[list, int]]) -> list[tuple[list, int]]:
     """Chains of one text, longest first, without those inside the reach of a longer one.
 
@@ -193,7 +205,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             rows = []
             for text, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 sources: dict = {}
-                for m in found:
+                for m in accompanied(found):
                     sources.setdefault(m["source"], []).append((m["at"], m["source_at"]))
                 chains = [(c, source) for source, pairs in sources.items() for c in chain(pairs)]
                 rows += [{"id": text, "source": source, "anchors": [x for pair in c for x in pair]} for c, source in uncovered(chains)]

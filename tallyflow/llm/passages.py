@@ -26,6 +26,8 @@ SEED_WORDS, SEED_WINDOW = 6, 10
 PASSAGE_WORDS, LEAST_AGREEMENT = 50, 0.8
 #: Widest gap between chained seeds, in words, and what a word of a gap costs in matched seeds.
 MAX_GAP, GAP_COST = 60, 0.02
+#: Words of the source read on either side of a chain, and how far an alignment looks ahead.
+REACH, LOOKAHEAD = 96, 8
 
 
 def seeds_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +37,8 @@ def seeds_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         at = np.array([hashes.argmin()]) if len(hashes) else np.empty(0, np.int64)
         return hashes[at], at
     windows = np.lib.stride_tricks.sliding_window_view(hashes, SEED_WINDOW)
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
+    at = windows.argmin(1) + np.arange(len(windows))  # never falls from one window to the next
+    at = at[np.concatenate([[True], at[1:] != at[:-1]])]
     return hashes[at], at
 
 
@@ -176,6 +179,80 @@ def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> tuple
     return start_a, i, start_b, j, equal / max(i - start_a, j - start_b, 1)
 
 
+def _characters(data: bytes) -> int:
+    """Characters of UTF-8 text: the bytes that don't continue one."""
+    return int(np.count_nonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80))
+
+
+def source_pieces(chains: DataFrame, docs: DataFrame, reach: int | None) -> DataFrame:
+    """``chains`` with the words of the source around each: up to ``reach`` more on either side, or all.
+
+    Adds ``piece``, the word and the character where it starts, and whether
+    the source goes on after it.
+    """
+
+    def cut(batches):
+        for batch in batches:
+            last, columns = None, [[], [], [], []]
+            for i in range(batch.num_rows):
+                source, anchors = batch.column(1)[i].as_py(), batch.column(2)[i].as_py()
+                if source != last:
+                    last, data = source, batch.column(3)[i].as_py().encode("utf-8", "surrogatepass")
+                    _, starts, ends = words_of(data)
+                first = 0 if reach is None else max(anchors[1] - reach, 0)
+                stop = len(starts) if reach is None else min(anchors[-1] + SEED_WORDS + reach, len(starts))
+                piece = data[starts[first] : ends[stop - 1]]
+                row = piece.decode("utf-8", "surrogatepass"), first, _characters(data[: starts[first]]), stop < len(starts)
+                for column, value in zip(columns, row, strict=True):
+                    column.append(value)
+            made = [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.int64(), pa.bool_()), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *made], names=names)
+
+    names = ["id", "source", "anchors", "piece", "first_word", "first_character", "goes_on"]
+    wanted = docs.join(chains.select(F.col("source").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+    joined = chains.join(wanted.select(F.col("id").alias("source"), "text"), "source").select("id", "source", "anchors", "text")
+    ddl = "piece string, first_word int, first_character bigint, goes_on boolean"
+    return joined.mapInArrow(cut, f"id bigint, source bigint, anchors array<int>, {ddl}")
+
+
+def aligned_chains(docs: DataFrame, chains: DataFrame, reach: int | None) -> DataFrame:
+    """The spans, length and agreement of each chain's alignment.
+
+    Only the source's words within ``reach`` of a chain travel to the other
+    text.  An alignment that comes near the end of them is ``unfinished`` and
+    has to be done again on the whole source (``reach`` of None).
+    """
+
+    def compare(batches):
+        for batch in batches:
+            rows, last = [], None
+            for i in range(batch.num_rows):
+                text, source, anchors, piece, first, before, goes_on = (batch.column(c)[i].as_py() for c in range(7))
+                if text != last:
+                    last, a = text, batch.column(7)[i].as_py().encode("utf-8", "surrogatepass")
+                    words_a, starts_a, ends_a = words_of(a, lower=True)
+                b = piece.encode("utf-8", "surrogatepass")
+                words_b, starts_b, ends_b = words_of(b, lower=True)
+                pairs = [(x, y - first) for x, y in zip(anchors[::2], anchors[1::2], strict=True)]
+                a0, a1, b0, b1, agreement = align(words_a, words_b, pairs)
+                unfinished = (first > 0 and b0 < LOOKAHEAD) or (goes_on and b1 > len(words_b) - LOOKAHEAD)
+                start, source_start = _characters(a[: starts_a[a0]]), _characters(b[: starts_b[b0]]) + before
+                end = start + _characters(a[starts_a[a0] : ends_a[a1 - 1]])
+                source_end = source_start + _characters(b[starts_b[b0] : ends_b[b1 - 1]])
+                found = text, source, start, end, source_start, source_end, a1 - a0, agreement, unfinished, anchors if unfinished else None
+                rows.append(dict(zip(schema.names, found, strict=True)))
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    names = ["id", "source", "start", "end", "source_start", "source_end", "n_words"]
+    more = [("agreement", pa.float64()), ("unfinished", pa.bool_()), ("anchors", pa.list_(pa.int32()))]
+    schema = pa.schema([*[(n, pa.int64()) for n in names], *more])
+    ddl = ", ".join(f"`{n}` bigint" for n in names) + ", agreement double, unfinished boolean, anchors array<int>"
+    own = docs.join(chains.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    pairs = source_pieces(chains, docs, reach).join(own, "id")
+    columns = "id", "source", "anchors", "piece", "first_word", "first_character", "goes_on", "text"
+    return pairs.select(*columns).mapInArrow(compare, ddl)
+
+
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``PASSAGE_WORDS`` words or more that an earlier text has too.
 
@@ -212,31 +289,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("source", pa.int64()), ("anchors", pa.list_(pa.int32()))]))
 
     chains = saved(matched.mapInArrow(link, "id bigint, source bigint, anchors array<int>"), "chains")
-    # Only the texts in a chain are read again, and each source meets its chains one by one.
-    own = docs.join(chains.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    sources = docs.join(chains.select(F.col("source").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    pairs = chains.join(sources.select(F.col("id").alias("source"), F.col("text").alias("source_text")), "source").join(own, "id")
-
-    def compare(batches):
-        for batch in batches:
-            rows, last, known = [], None, None
-            for i in range(batch.num_rows):
-                text, source, anchors = (batch.column(c)[i].as_py() for c in ("id", "source", "anchors"))
-                if (text, source) != last:
-                    data = [batch.column(c)[i].as_py().encode("utf-8", "surrogatepass") for c in ("text", "source_text")]
-                    last, known = (text, source), [(d, *words_of(d, lower=True)) for d in data]
-                (a, words_a, starts_a, ends_a), (b, words_b, starts_b, ends_b) = known
-                a0, a1, b0, b1, agreement = align(words_a, words_b, list(zip(anchors[::2], anchors[1::2])))
-                if a1 - a0 >= PASSAGE_WORDS and agreement >= LEAST_AGREEMENT:
-                    place = lambda data, at: len(data[:at].decode("utf-8", "surrogatepass"))
-                    spans = place(a, starts_a[a0]), place(a, ends_a[a1 - 1]), source, place(b, starts_b[b0]), place(b, ends_b[b1 - 1])
-                    rows.append(dict(zip(schema.names, (text, *spans, a1 - a0, agreement), strict=True)))
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    names = ["id", "start", "end", "source_id", "source_start", "source_end", "n_words"]
-    schema = pa.schema([*[(n, pa.int64()) for n in names], ("agreement", pa.float64())])
-    ddl = ", ".join(f"`{n}` bigint" for n in names) + ", agreement double"
-    found = pairs.select("id", "source", "anchors", "text", "source_text").mapInArrow(compare, ddl)
+    near = saved(aligned_chains(docs, chains, REACH), "aligned")
+    far = aligned_chains(docs, near.where("unfinished").select("id", "source", "anchors"), None)
+    found = near.where("not unfinished").union(far).where(f"n_words >= {PASSAGE_WORDS} and agreement >= {LEAST_AGREEMENT}")
+    names = ["start", "end", "source_start", "source_end", "n_words", "agreement"]
+    found = found.select("id", *names[:2], F.col("source").alias("source_id"), *names[2:])
     return found.distinct().withColumnRenamed("id", id_col)
 
 

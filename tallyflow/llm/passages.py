@@ -7,6 +7,7 @@ corpus rather than to all of them, so a passage that many texts share costs each
 of them one match per seed.  For each pair of texts the matches that keep their
 order are chained at the least gap cost with a Fenwick tree, and the chains are
 aligned word by word, which finds passages with changed, lost or added words.
+An alignment is divided where the texts have words of their own between passages.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tallyflow.workspace import table
 SEED_WORDS, SEED_WINDOW = 6, 10
 #: Fewest words of a passage, and least share of them that must agree.
 PASSAGE_WORDS, LEAST_AGREEMENT = 50, 0.8
+#: Words that differ in a row before two passages are better than one across them.
+DIVIDING_WORDS = 5
 #: Widest gap between chained seeds, in words, and what a word of a gap costs in matched seeds.
 MAX_GAP, GAP_COST = 60, 0.02
 #: Words of the source read on either side of a chain, and how far an alignment looks ahead.
@@ -133,19 +136,22 @@ def uncovered(chains: list[tuple[list, int]]) -> list[tuple[list, int]]:
 _SKIPS = ((1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2))
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """How far two word lists agree from their start: words of each, and how many are equal.
+def _extend(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs of equal words from the start of two word lists: where in each, and how many.
 
     One or two changed, lost or added words are passed over if most of the next words agree.
     """
-    i = j = equal = 0
+    i = j = 0
+    runs = []
     while True:
         n = min(len(a) - i, len(b) - j)
         differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
         run = int(differ[0]) if len(differ) else n
-        i, j, equal = i + run, j + run, equal + run
+        if run:
+            runs.append((i, j, run))
+        i, j = i + run, j + run
         if run == n:
-            return i, j, equal
+            return runs
         for skip_a, skip_b in _SKIPS:
             x, y = a[i + skip_a : i + skip_a + 6], b[j + skip_b : j + skip_b + 6]
             n = min(len(x), len(y))
@@ -153,7 +159,7 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
                 i, j = i + skip_a, j + skip_b
                 break
         else:
-            return i, j, equal
+            return runs
 
 
 def _common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -165,18 +171,54 @@ def _common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
-    """Align two word lists along chained anchors: both spans and the share of words that agree."""
-    (i, j), equal = anchors[0], 0
-    back_a, back_b, common = _extend(a[:i][::-1], b[:j][::-1])
-    start_a, start_b, equal = i - back_a, j - back_b, common
+def align(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]) -> np.ndarray:
+    """Align two word lists along chained anchors.
+
+    Returns a row for each run of equal words: where it starts in each list, its
+    length, and how many words agree between the run before and this one.
+    """
+    runs: list[tuple[int, int, int, int]] = []
+    i = j = 0
     for x, y in anchors:
         if x < i or y < j:
             continue
-        equal += _common_words(a[i:x], b[j:y]) if (x > i and y > j) else 0
-        run_a, run_b, common = _extend(a[x:], b[y:])
-        i, j, equal = x + run_a, y + run_b, equal + common
-    return start_a, i, start_b, j, equal / max(i - start_a, j - start_b, 1)
+        before = [(x - p - n, y - q - n, n) for p, q, n in _extend(a[i:x][::-1], b[j:y][::-1])][::-1]
+        for p, q, n in before + [(x + p, y + q, n) for p, q, n in _extend(a[x:], b[y:])]:
+            edited = runs and min(p - i, q - j) > 2
+            runs.append((p, q, n, _common_words(a[i:p], b[j:q]) if edited else 0))
+            i, j = p + n, q + n
+    return np.array(runs, np.int64).reshape(-1, 4)
+
+
+def passages_in(runs: np.ndarray) -> list[tuple[int, int, int, int, float]]:
+    """The passages of an alignment: both spans and the share of words that agree.
+
+    Of all ways to join neighbouring runs to passages of enough words and
+    agreement, this takes the one with the most equal words less those that
+    differ, each passage costing ``DIVIDING_WORDS``.
+    """
+    starts, ends = runs[:, :2], runs[:, :2] + runs[:, 2:3]
+    until = np.cumsum(runs[:, 2] + runs[:, 3])
+    since = until - runs[:, 2]
+    best, choice = np.zeros(len(runs) + 1), np.full(len(runs), -1)
+    for k in range(len(runs)):
+        lengths, equal = ends[k] - starts[: k + 1], until[k] - since[: k + 1]
+        longer = lengths.max(1)
+        holds = (lengths[:, 0] >= PASSAGE_WORDS) & (equal >= LEAST_AGREEMENT * longer)
+        worth = np.where(holds, best[: k + 1] + 2 * equal - longer - DIVIDING_WORDS, -1)
+        first = int(worth.argmax())
+        best[k + 1] = best[k]
+        if worth[first] > best[k]:
+            best[k + 1], choice[k] = worth[first], first
+    found, k = [], len(runs) - 1
+    while k >= 0:
+        first = int(choice[k])
+        if first >= 0:
+            (a0, b0), (a1, b1) = starts[first].tolist(), ends[k].tolist()
+            found.append((a0, a1, b0, b1, float(until[k] - since[first]) / max(a1 - a0, b1 - b0)))
+            k = first
+        k -= 1
+    return found[::-1]
 
 
 def _characters(data: bytes) -> int:
@@ -216,7 +258,7 @@ def source_pieces(chains: DataFrame, docs: DataFrame, reach: int | None) -> Data
 
 
 def aligned_chains(docs: DataFrame, chains: DataFrame, reach: int | None) -> DataFrame:
-    """The spans, length and agreement of each chain's alignment.
+    """The spans, length and agreement of the passages in each chain's alignment.
 
     Only the source's words within ``reach`` of a chain travel to the other
     text.  An alignment that comes near the end of them is ``unfinished`` and
@@ -234,13 +276,19 @@ def aligned_chains(docs: DataFrame, chains: DataFrame, reach: int | None) -> Dat
                 b = piece.encode("utf-8", "surrogatepass")
                 words_b, starts_b, ends_b = words_of(b, lower=True)
                 pairs = [(x, y - first) for x, y in zip(anchors[::2], anchors[1::2], strict=True)]
-                a0, a1, b0, b1, agreement = align(words_a, words_b, pairs)
-                unfinished = (first > 0 and b0 < LOOKAHEAD) or (goes_on and b1 > len(words_b) - LOOKAHEAD)
-                start, source_start = _characters(a[: starts_a[a0]]), _characters(b[: starts_b[b0]]) + before
-                end = start + _characters(a[starts_a[a0] : ends_a[a1 - 1]])
-                source_end = source_start + _characters(b[starts_b[b0] : ends_b[b1 - 1]])
-                found = text, source, start, end, source_start, source_end, a1 - a0, agreement, unfinished, anchors if unfinished else None
-                rows.append(dict(zip(schema.names, found, strict=True)))
+                runs = align(words_a, words_b, pairs)
+                if not len(runs):
+                    continue
+                low, high = runs[0, 1], runs[-1, 1] + runs[-1, 2]
+                if (first > 0 and low < LOOKAHEAD) or (goes_on and high > len(words_b) - LOOKAHEAD):
+                    rows.append({"id": text, "source": source, "unfinished": True, "anchors": anchors})
+                    continue
+                for a0, a1, b0, b1, agreement in passages_in(runs):
+                    start, source_start = _characters(a[: starts_a[a0]]), _characters(b[: starts_b[b0]]) + before
+                    end = start + _characters(a[starts_a[a0] : ends_a[a1 - 1]])
+                    source_end = source_start + _characters(b[starts_b[b0] : ends_b[b1 - 1]])
+                    found = text, source, start, end, source_start, source_end, a1 - a0, agreement, False, None
+                    rows.append(dict(zip(schema.names, found, strict=True)))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     names = ["id", "source", "start", "end", "source_start", "source_end", "n_words"]
@@ -291,7 +339,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chains = saved(matched.mapInArrow(link, "id bigint, source bigint, anchors array<int>"), "chains")
     near = saved(aligned_chains(docs, chains, REACH), "aligned")
     far = aligned_chains(docs, near.where("unfinished").select("id", "source", "anchors"), None)
-    found = near.where("not unfinished").union(far).where(f"n_words >= {PASSAGE_WORDS} and agreement >= {LEAST_AGREEMENT}")
+    found = near.where("not unfinished").union(far)
     names = ["start", "end", "source_start", "source_end", "n_words", "agreement"]
     found = found.select("id", *names[:2], F.col("source").alias("source_id"), *names[2:])
     return found.distinct().withColumnRenamed("id", id_col)

@@ -70,6 +70,17 @@ def test_shared_passages_keep_the_first(spark):
     assert [r.doc_id for r in left if passage in (r.text or "")] == [0]
 
 
+def test_passages_near_each_other_are_found_apart(spark):
+    shared = [prose(n) for n in (60, 60, 150, 80, 20, 34)]
+    own = lambda *parts: " ".join(p if isinstance(p, str) else prose(p) for p in parts)
+    pair = lambda a, gap, b: [own(30, shared[a], gap, shared[b], 30) for _ in range(2)]
+    texts = [*pair(0, 40, 1), *pair(2, 40, 3), *pair(4, 6, 5)]
+    docs = frame(spark, enumerate(texts))
+    found = sorted((r.doc_id, texts[r.doc_id][r.start : r.end]) for r in passages.shared_passages(docs).collect())
+    assert found[:4] == sorted([(1, shared[0]), (1, shared[1]), (3, shared[2]), (3, shared[3])])
+    assert [(i, len(t.split())) for i, t in found[4:]] == [(5, 60)]
+
+
 @pytest.fixture(scope="module")
 def span_model(spark):
     return personal_data.fit_span_model(spark)

@@ -24,12 +24,24 @@ from tallyflow.workspace import ship_package, table
 
 #: Reference points, how many of them describe a vector, and how many two vectors must share.
 PIVOTS, NEAREST, SHARED = 128, 7, 3
+#: Cosine that two sampled pivots stay below.
+PIVOTS_APART = 0.7
 
 
 def choose_pivots(vectors: DataFrame, vector_col: str, id_col: str) -> dict[int, np.ndarray]:
-    """Unit reference points for each length of vector in a sample of ``PIVOTS`` vectors."""
+    """Unit reference points for each length of vector, from a sample of ``PIVOTS`` vectors.
+
+    They lie apart: pivots from one group of close vectors would be about as near
+    as each other to all its members, which would then share few of them.
+    """
     sample = [np.array(r[0], float) for r in vectors.orderBy(F.xxhash64(id_col), id_col).select(vector_col).limit(PIVOTS).collect()]
-    return {size: np.array([v / np.linalg.norm(v) for v in sample if len(v) == size]) for size in {len(v) for v in sample}}
+    chosen: dict[int, np.ndarray] = {}
+    for vector in sample:
+        unit = vector / np.linalg.norm(vector)
+        known = chosen.get(len(unit), np.empty((0, len(unit))))
+        if (known @ unit < PIVOTS_APART).all():
+            chosen[len(unit)] = np.concatenate([known, unit[None]])
+    return chosen
 
 
 def pivots_for(size: int, chosen: dict[int, np.ndarray]) -> np.ndarray:

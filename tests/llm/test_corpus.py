@@ -59,6 +59,16 @@ def test_near_vectors_equal_all_pairs(spark):
     assert sum(counts.values()) >= 0.9 * links.sum()
 
 
+def test_near_vectors_finds_the_links_of_a_large_group(spark):
+    chance = np.random.default_rng(7)
+    apart, centre = chance.normal(size=(600, 64)), chance.normal(size=64)
+    vectors = np.concatenate([apart, centre + 0.2 * chance.normal(size=(300, 64))])
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"))
+    links = near_vectors.links_in(vectors.astype(np.float32), 0.9).sum()
+    assert 0.9 * links <= sum(r.n_links for r in found.collect()) <= links
+
+
 def test_shared_passages_keep_the_first(spark):
     passage = prose(55)
     texts = [(i, f"{prose(60)} é {passage}\n{prose(40)}" if i % 3 == 0 else prose(100)) for i in range(12)]

@@ -36,6 +36,12 @@ PROPOSED_KINDS = {
     "secret": r"(?i)\b(?:token|password|passwd|pwd|secret|api[_-]?key|access[_-]?key)[\x22' ]{0,3}[:=][\x22' ]{0,3}[^\s\x22']{6,}+",
     "number": r"(?:(?<![0-9().-])|\G)[(]?[0-9][0-9().\x20-]{4,}[0-9]",
 }
+_ADDRESS = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]"
+#: Parts of a run of numbers, proposed next to the whole run: what lies between machine addresses, and each number alone.
+NUMBER_PARTS = {
+    "numbers between addresses": rf"(?:(?<![0-9().-])|\G)(?!{_ADDRESS})[(]?[0-9](?:[0-9().-]|\x20(?!{_ADDRESS})){{4,}}(?<=[0-9])",
+    "single number": r"(?:(?<![0-9().-])|\G)[(]?[0-9][0-9().-]{4,}[0-9]",
+}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 
 CONTEXT_LENGTH = 24
@@ -167,10 +173,11 @@ def personal_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", te
     The first result has ``row`` and ``id_col`` for each row of ``docs``; the
     second ``row``, ``id_col``, ``kind``, ``start``, ``end`` (characters, end
     exclusive) and ``base``.  Null and empty texts have no spans; repeated rows
-    have theirs each.
+    have theirs each.  Spans may overlap; a proposed one is left out only if a
+    base span holds all of it.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    kinds = BASE_KINDS | PROPOSED_KINDS
+    kinds = BASE_KINDS | PROPOSED_KINDS | NUMBER_PARTS
     found = [_matches(text, kind, pattern) for kind, pattern in kinds.items()]
     none = F.expr("cast(array() as array<struct<kind:string,place:int,gap:int,before:string,value:string>>)")
     hits = F.when(text.rlike("[0-9@:=]"), F.flatten(F.array(*[F.coalesce(f, none) for f in found]))).otherwise(none)
@@ -180,11 +187,12 @@ def personal_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", te
     spans = rows.select("row", id_col, F.inline("hits")).withColumn("end", F.sum(F.col("gap") + F.length("value")).over(order))
     spans = spans.withColumn("start", F.col("end") - F.length("value"))
     base = spans.where(_holds()).select("row", id_col, "kind", "start", "end", F.lit(True).alias("base"))
-    judged = model.score(spans.where(F.col("kind").isin(*PROPOSED_KINDS))).where(F.col("score") >= model.threshold)
+    judged = model.score(spans.where(~F.col("kind").isin(*BASE_KINDS))).where(F.col("score") >= model.threshold)
     inside = base.select(F.col("row").alias("_row"), F.col("start").alias("_start"), F.col("end").alias("_end"))
-    apart = (F.col("row") == F.col("_row")) & (F.col("start") < F.col("_end")) & (F.col("end") > F.col("_start"))
-    more = judged.join(inside, apart, "left_anti").select("row", id_col, "kind", "start", "end", F.lit(False).alias("base"))
-    return rows.select("row", id_col), saved(base.union(more), "personal-spans")
+    covered = (F.col("row") == F.col("_row")) & (F.col("start") >= F.col("_start")) & (F.col("end") <= F.col("_end"))
+    kind = F.when(F.col("kind").isin(*NUMBER_PARTS), "number").otherwise(F.col("kind")).alias("kind")
+    more = judged.join(inside, covered, "left_anti").select("row", id_col, kind, "start", "end", F.lit(False).alias("base"))
+    return rows.select("row", id_col), saved(base.union(more.distinct()), "personal-spans")
 
 
 def describe_spans(rows: DataFrame, spans: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -127,6 +127,17 @@ def test_redaction_takes_secrets_and_leaves_dates(spark, span_model):
     assert texts == {1: "on 2019-05-12 set [secret] for [email] now", 2: None}
 
 
+def test_redaction_takes_data_that_touches_an_address(spark, span_model):
+    # Made-up numbers and credentials.
+    texts = [
+        "ssn 123-45-6789 10.0.0.1 end", "ssn 10.0.0.1 123-45-6789 end", "call 555 123 4567 10.0.0.1 end",
+        "set password=9f8e7d6c5b4a3f2e,me@x.org,1a2b3c4d end",
+    ]
+    left = {r.doc_id: r.text for r in personal_data.redact(frame(spark, enumerate(texts)), span_model).collect()}
+    assert not [t for t in left.values() if re.search("[0-9]", t)], left
+    assert all(t.endswith(" end") for t in left.values())
+
+
 def test_quality_counts_and_verdicts(spark):
     clean = [(i, " ".join(CHANCE.choices(["the", "of", "and", "to", "house", "river", "green", "walks"], k=120))) for i in range(40)]
     odd = [(900, None), (901, "a b c a b c\n \nx\nx"), (902, " ".join(f"{w}$%&" for w in prose(200).upper().split()))]

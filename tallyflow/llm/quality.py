@@ -2,8 +2,10 @@
 
 Each text gives two histograms, one of character classes and one of common
 words.  Summed over the corpus by language they form the references; a text
-whose Jensen-Shannon distance to every reference is large is rejected; the
-limits are wider for short texts, whose make-up varies by chance.  Texts under
+whose Jensen-Shannon distance to those of its own and of the frequent languages
+is large is rejected; the limits are wider for short texts, whose make-up varies
+by chance.  Common words say nothing about languages that hardly use the listed
+ones, or of which there are few other texts.  Texts under
 a minimum length, and texts made mostly of repeated word triples, are rejected
 without it.
 """
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import map_texts, saved, window_hashes, word_hashes, words_of
@@ -36,6 +38,10 @@ MAX_REPEATED_PERCENT = 50
 #: Largest distances of an endless text, and what the chance make-up of n words adds: the second number / sqrt(n).
 CLASS_LIMIT = (0.14, 1.2)
 COMMON_LIMIT = (0.2, 5.0)
+#: Share of all texts from which a language counts as frequent; there are at most a hundred such languages.
+FREQUENT = 0.01
+#: Least share of common words in a language, and words of its other texts, for common words to be judged.
+LEAST_COMMON, REFERENCE_WORDS = 0.1, 10_000
 
 COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
@@ -99,30 +105,48 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return map_texts(docs, id_col, text_col, f"{COUNTS}, profile array<bigint>", measure)
 
 
-def language_profiles(profiles: DataFrame, lang_col: str = "lang") -> np.ndarray:
-    """The summed profile of every language that has a hundredth of all texts or more.
-
-    That share bounds the result to a hundred rows, whatever the column holds.
-    """
+def language_profiles(measured: DataFrame) -> DataFrame:
+    """Texts, words and summed profile of every ``lang``, and whether it uses the common words."""
     size = N_CLASSES + len(dict.fromkeys(COMMON_WORDS))
-    sums = profiles.groupBy(lang_col).agg(F.count("*").alias("texts"), *[F.sum(F.col("profile")[i]).alias(f"p{i}") for i in range(size)])
-    share = F.col("texts") >= 0.01 * F.lit(profiles.count())
-    return np.array([row[2:] for row in sums.where(share).collect()], float).reshape(-1, size)
+    sums = F.array(*[F.sum(F.col("profile")[i]) for i in range(size)])
+    found = measured.groupBy("lang").agg(F.count("*").alias("texts"), F.sum("n_words").alias("words"), sums.alias("sums"))
+    uses = F.aggregate(F.slice("sums", N_CLASSES + 1, size), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return found.withColumn("uses_common", uses >= LEAST_COMMON * F.col("words"))
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance, 0 to 1, of each row of counts ``p`` to each row of ``q``.
+    """Jensen-Shannon distance, 0 to 1, of the counts along the last axis.
 
-    A row without any count is at distance 1.
+    Counts that are all zero are at distance 1.
     """
     share = lambda a: a / np.maximum(a.sum(-1, keepdims=True), 1)
-    a, b = share(p)[:, None, :], share(q)[None, :, :]
+    a, b = share(p), share(q)
     middle = (a + b) / 2
     part = lambda x: np.where(x > 0, x * np.log2(np.where(x > 0, x, 1) / np.where(middle > 0, middle, 1)), 0).sum(-1)
-    empty = (p.sum(-1) == 0)[:, None] | (q.sum(-1) == 0)[None, :]
+    empty = (p.sum(-1) == 0) | (q.sum(-1) == 0)
     return np.where(empty, 1.0, np.sqrt(np.clip((part(a) + part(b)) / 2, 0, 1)))
 
 
+def with_references(measured: DataFrame, lang: Column) -> tuple[DataFrame, np.ndarray]:
+    """``measured`` with what its texts are compared with, and the profiles of the frequent languages.
+
+    Adds ``others``, the profile of all other texts in the language if that is
+    not a frequent one, and ``by_common``, whether common words are judged.
+    """
+    languages = saved(language_profiles(measured.select(lang.alias("lang"), "n_words", "profile")), "language-profiles")
+    frequent = languages.where(F.col("texts") >= FREQUENT * F.lit(measured.count())).collect()
+    among = lambda rows: F.coalesce(lang.isin([r.lang for r in rows if r.lang is not None]), F.lit(any(r.lang is None for r in rows)))
+    usual = measured.where(among(frequent)).withColumns(
+        {"others": F.lit(None).cast("array<bigint>"), "by_common": among([r for r in frequent if r.uses_common])}
+    )
+    # Only texts of rare languages are joined, so no language fills a task.
+    rare = measured.where(~among(frequent)).join(languages, lang.eqNullSafe(F.col("lang")))
+    enough = F.col("uses_common") & (F.col("words") - F.col("n_words") >= REFERENCE_WORDS)
+    others = F.zip_with("sums", "profile", lambda a, b: a - b)
+    rare = rare.select(*measured.columns, others.alias("others"), enough.alias("by_common"))
+    return usual.union(rare), np.array([r.sums for r in frequent], float)
+
+
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts, distances to the nearest language and the verdict on every text.
 
@@ -130,29 +154,38 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     (too few words, or too many of them in repeated word triples),
     ``class_distance``, ``common_distance`` and ``kept``.  One row comes out for
     each row that goes in: a null text counts as empty, a repeated row is judged
-    twice, and an empty table gives an empty one.  The language column only
-    groups texts for the references; a text is compared with all of them.
+    twice, and an empty table gives an empty one.  ``common_distance`` does not
+    count where common words say nothing about the language.
     """
     languages = docs.select(F.struct(F.col(id_col), F.col(lang_col)).alias("key"), F.col(text_col).alias("text"))
     measured = saved(text_measures(languages, "key", "text"), "text-profiles")
-    known = language_profiles(measured.select(F.col("key")[lang_col].alias("lang"), "profile"), "lang")
+    compared, known = with_references(measured, F.col("key")[lang_col])
 
     def judge(batches):
         for batch in batches:
-            rows = np.array(batch.column("profile").to_pylist(), float).reshape(-1, known.shape[1])
-            near = [np.ones(len(rows)), np.ones(len(rows))]
-            if len(known):
-                near = [jensen_shannon(rows[:, s], known[:, s]).min(1) for s in (slice(0, N_CLASSES), slice(N_CLASSES, None))]
-            kept = [batch.column(i) for i in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, near)], names=[*batch.schema.names[:-1], "class_distance", "common_distance"])
+            rows, others = (batch.column(c).to_pylist() for c in ("profile", "others"))
+            own = np.array([i for i, o in enumerate(others) if o is not None], int)
+            rows, near = np.array(rows, float), []
+            for part in (slice(0, N_CLASSES), slice(N_CLASSES, None)) if len(rows) else ():
+                distance = np.ones(len(rows))
+                if len(known):
+                    distance = jensen_shannon(rows[:, None, part], known[None, :, part]).min(1)
+                if len(own):
+                    rest = np.array([others[i] for i in own], float)
+                    distance[own] = np.minimum(distance[own], jensen_shannon(rows[own, part], rest[:, part]))
+                near.append(distance)
+            near = near or [np.empty(0)] * 2
+            kept = [batch.column(i) for i in range(batch.num_columns - 2)]
+            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, near)], names=[*batch.schema.names[:-2], "class_distance", "common_distance"])
 
     id_type = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
-    counts = measured.select(F.col("key")[id_col].alias(id_col), *[c.split()[0] for c in COUNTS.split(", ")], "profile")
-    judged = counts.mapInArrow(judge, f"`{id_col}` {id_type}, {COUNTS}, class_distance double, common_distance double")
+    names = [c.split()[0] for c in COUNTS.split(", ")]
+    counts = compared.select(F.col("key")[id_col].alias(id_col), *names, "by_common", "profile", "others")
+    judged = counts.mapInArrow(judge, f"`{id_col}` {id_type}, {COUNTS}, by_common boolean, class_distance double, common_distance double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     limit = lambda of: of[0] + of[1] / F.sqrt("n_words")
-    odd = (F.col("class_distance") > limit(CLASS_LIMIT)) | (F.col("common_distance") > limit(COMMON_LIMIT))
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & ~odd})
+    odd = (F.col("class_distance") > limit(CLASS_LIMIT)) | (F.col("by_common") & (F.col("common_distance") > limit(COMMON_LIMIT)))
+    return judged.withColumns({"base_failed": failed, "kept": ~failed & ~odd}).drop("by_common")
 
 
 def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,6 +148,16 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.quality_verdicts(frame(spark, [])).count() == 0
 
 
+def test_quality_keeps_texts_of_rare_languages(spark):
+    made = lambda letters: ["".join(CHANCE.choices(letters, k=5)) for _ in range(60)]
+    write = lambda words: " ".join(CHANCE.choices(words, k=120))
+    english, finnish, russian = "the of and to is that".split() * 5 + made("aeionrst"), made("aäikltuv"), made("авеиклно")
+    texts = [(i, write(english), "en") for i in range(400)]
+    texts += [(900 + i, write(finnish), "fi") for i in range(3)] + [(910 + i, write(russian), "ru") for i in range(3)]
+    found = quality.quality_verdicts(spark.createDataFrame(texts, "doc_id bigint, text string, lang string"))
+    assert [r.doc_id for r in found.collect() if not r.kept] == []
+
+
 def test_toxicity_learns_insults_and_hears_negation(spark):
     # Made-up insults in made-up prose.
     said = lambda i: f"{prose(20)} {CHANCE.choice(['blorgish', 'snarfoid'])} {prose(20)}." if i % 4 == 0 else prose(40)

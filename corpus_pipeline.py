@@ -21,9 +21,12 @@ from tallyflow.llm.tokens import default_rank_file
 from tallyflow.workspace import table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_id`` for each row, saved so that every reader sees the same.
+
+    Document ids may be missing or repeated; decisions are made for and applied to rows.
+    """
+    return saved(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -33,22 +36,28 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return _without(docs, quality_verdicts(docs).where("not kept"))
+    rows = _numbered(docs)
+    rejected = quality_verdicts(rows, "row_id").where("not kept")
+    return rows.join(rejected.select("row_id"), "row_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("not kept")).dropDuplicates(["doc_id", "text"])
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, "row_id").select("row_id", "component_id").join(rows.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))["row_id"].alias("row_id")
+    return rows.join(groups.groupBy("component_id").agg(first).select("row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts passages out of all documents but the first that has them."""
-    return _counted(replace_spans(docs, shared_passages(docs)))
+    rows = _numbered(docs)
+    return _counted(replace_spans(rows, shared_passages(rows, "row_id"), "row_id")).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces personal data and secrets by their kind in brackets."""
-    return _counted(redact(docs, fit_span_model(spark)))
+    return _counted(redact(_numbered(docs), fit_span_model(spark), "row_id")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

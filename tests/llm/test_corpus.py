@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tallyflow.llm import near_duplicates, near_vectors, passages, personal_data, quality, toxicity
 from tallyflow.llm.spans import replace_spans
 
@@ -169,3 +170,18 @@ def test_toxicity_learns_insults_and_hears_negation(spark):
     weigh = lambda clause: toxicity.clause_weight(model, clause)
     assert weigh("he is not blorgish") < weigh("blorgish") < weigh("you blorgish")
     assert weigh("i will kill you") > 0 == weigh("kill the lights")
+
+
+def test_pipeline_decides_by_row(spark):
+    # Made-up addresses.
+    clean, passage = [prose(80) for _ in range(3)], prose(60)
+    docs = lambda rows: spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id bigint, text string, lang string")
+    texts = lambda stage, rows: sorted(r.text for r in stage(spark, docs(rows), "").collect())
+    same = [(1, clean[0]), (1, "too short"), (None, clean[1]), (None, "short")]
+    assert texts(corpus_pipeline.reject_low_quality, same) == sorted(clean[:2])
+    copies = [(7, clean[0]), (2, clean[0] + " end"), (7, clean[1]), (None, clean[2]), (None, clean[2])]
+    assert texts(corpus_pipeline.drop_near_duplicates, copies) == sorted([clean[0] + " end", *clean[1:]])
+    quoted = [(None, f"{clean[0]} {passage}"), (None, f"{clean[1]} {passage}"), (3, clean[2])]
+    assert sum(passage in t for t in texts(corpus_pipeline.cut_shared_passages, quoted)) == 1
+    mails = [(None, "to a@x.org now"), (4, "from bcd@x.org"), (4, "nothing to hide in this")]
+    assert texts(corpus_pipeline.redact_personal_data, mails) == ["from [email]", "nothing to hide in this", "to [email] now"]

@@ -38,8 +38,9 @@ PROPOSED_KINDS = {
 }
 _ADDRESS = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]"
 #: Parts of a run of numbers, proposed next to the whole run: what lies between machine addresses, and each number alone.
+#: The first takes digit after digit with the signs before it, so that it never has to go back over a long run.
 NUMBER_PARTS = {
-    "numbers between addresses": rf"(?:(?<![0-9().-])|\G)(?!{_ADDRESS})[(]?[0-9](?:[0-9().-]|\x20(?!{_ADDRESS})){{4,}}(?<=[0-9])",
+    "numbers between addresses": rf"(?:(?<![0-9().-])|\G)(?!{_ADDRESS})(?=[(]?[0-9][0-9().\x20-]{{4}})[(]?[0-9](?:(?:[().-]|\x20(?!{_ADDRESS}))*+[0-9])++",
     "single number": r"(?:(?<![0-9().-])|\G)[(]?[0-9][0-9().-]{4,}[0-9]",
 }
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
@@ -188,11 +189,13 @@ def personal_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", te
     spans = spans.withColumn("start", F.col("end") - F.length("value"))
     base = spans.where(_holds()).select("row", id_col, "kind", "start", "end", F.lit(True).alias("base"))
     judged = model.score(spans.where(~F.col("kind").isin(*BASE_KINDS))).where(F.col("score") >= model.threshold)
-    inside = base.select(F.col("row").alias("_row"), F.col("start").alias("_start"), F.col("end").alias("_end"))
-    covered = (F.col("row") == F.col("_row")) & (F.col("start") >= F.col("_start")) & (F.col("end") <= F.col("_end"))
     kind = F.when(F.col("kind").isin(*NUMBER_PARTS), "number").otherwise(F.col("kind")).alias("kind")
-    more = judged.join(inside, covered, "left_anti").select("row", id_col, kind, "start", "end", F.lit(False).alias("base"))
-    return rows.select("row", id_col), saved(base.union(more.distinct()), "personal-spans")
+    more = judged.select("row", id_col, kind, "start", "end", F.lit(False).alias("base")).distinct()
+    # A base span holds all of a proposed one if of those that start no later one ends no earlier.
+    so_far = Window.partitionBy("row").orderBy("start", F.desc("base")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.max(F.when(F.col("base"), F.col("end"))).over(so_far)
+    chosen = base.union(more).withColumn("reached", reached).where("base or reached is null or reached < end").drop("reached")
+    return rows.select("row", id_col), saved(chosen, "personal-spans")
 
 
 def describe_spans(rows: DataFrame, spans: DataFrame, id_col: str = "doc_id") -> DataFrame:

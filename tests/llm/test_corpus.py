@@ -139,6 +139,15 @@ def test_redaction_takes_data_that_touches_an_address(spark, span_model):
     assert all(t.endswith(" end") for t in left.values())
 
 
+def test_personal_data_in_very_long_runs_of_numbers(spark, span_model):
+    # Made-up numbers.
+    texts = ["12 " * 70_000, "10.0.0.1 " * 20_000, "1.2 (3) -" * 20_000, "7" * 200_000, "a@b.c" * 40_000, "+1 2" * 50_000]
+    found = personal_data.describe_spans(*personal_data.personal_spans(frame(spark, enumerate(texts)), span_model)).collect()
+    counts = {r.doc_id: (r.n_email, r.n_ip) for r in found}
+    assert counts[1] == (0, 20_000) and counts[4][0] > 0
+    assert {i: n for i, n in counts.items() if i in (0, 2, 3, 5)} == dict.fromkeys((0, 2, 3, 5), (0, 0))
+
+
 def test_quality_counts_and_verdicts(spark):
     clean = [(i, " ".join(CHANCE.choices(["the", "of", "and", "to", "house", "river", "green", "walks"], k=120))) for i in range(40)]
     odd = [(900, None), (901, "a b c a b c\n \nx\nx"), (902, " ".join(f"{w}$%&" for w in prose(200).upper().split()))]

@@ -112,30 +112,36 @@ GATEWAY_SEPARATOR = "<<<!>>>,<<<!>>>"
 GATEWAY_FIELDS = 15
 
 
-def gateway_line(value: Column | str) -> Column:
-    """Rewrite a wrapped 15-field gateway record as seven '|'-joined fields.
+def gateway_pieces(value: Column | str) -> Column:
+    """The 15 pieces of a wrapped gateway record, marks included.
 
     Trailing separators are removed first; a record with other than 15 pieces,
-    or a null value, gives null.  The output is
-    ``p0|p1|p2|p3:p5|p4:p6|p13|p14`` with the marks removed from p0 and p14.
+    or a null value, gives null.
     """
     sep = _quote_regex(GATEWAY_SEPARATOR)
-    body = F.regexp_replace(_col(value), f"(?:{sep})+$", "")
-    p = F.split(body, F.lit(sep), -1)
+    p = F.split(F.regexp_replace(_col(value), f"(?:{sep})+$", ""), F.lit(sep), -1)
+    return F.when(F.size(p) == GATEWAY_FIELDS, p)
+
+
+def gateway_line(value: Column | str) -> Column:
+    """Rewrite a wrapped gateway record as seven '|'-joined fields.
+
+    The output is ``p0|p1|p2|p3:p5|p4:p6|p13|p14`` with the marks removed from
+    p0 and p14; null where :func:`gateway_pieces` gives null.
+    """
+    p = gateway_pieces(value)
     mark = _quote_regex(GATEWAY_MARK)
-    first = F.regexp_replace(F.get(p, 0), mark, "")
-    last = F.regexp_replace(F.get(p, 14), mark, "")
     line = F.concat_ws(
         "|",
-        first,
+        F.regexp_replace(F.get(p, 0), mark, ""),
         F.get(p, 1),
         F.get(p, 2),
         F.concat(F.get(p, 3), F.lit(":"), F.get(p, 5)),
         F.concat(F.get(p, 4), F.lit(":"), F.get(p, 6)),
         F.get(p, 13),
-        last,
+        F.regexp_replace(F.get(p, 14), mark, ""),
     )
-    return F.when(F.size(p) == GATEWAY_FIELDS, line)
+    return F.when(p.isNotNull(), line)
 
 
 def access_fields(value: Column | str) -> Column:

@@ -78,3 +78,22 @@ def split_by_keys(
 def key_set(spark, values: Sequence, key: str, type_name: str) -> DataFrame:
     """A one-column DataFrame of the given key values."""
     return spark.createDataFrame([(v,) for v in values], f"{key} {type_name}")
+
+
+#: Members of a group that meet the members of another block in one task.
+BLOCK_MEMBERS = 1000
+
+
+def pairs_within(members: DataFrame, group: str, member: str) -> DataFrame:
+    """Every two different members of a group, as ``a`` < ``b``, once for each group that has both.
+
+    ``members`` holds each member of a group once.  A group of more than
+    ``BLOCK_MEMBERS`` is dealt into blocks and every two blocks meet on their own,
+    so that a very large group is spread over many tasks.
+    """
+    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("__blocks"))
+    dealt = members.join(sizes, group).withColumn("__own", F.pmod(F.xxhash64(member), F.col("__blocks")).cast("int"))
+    met = dealt.withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1)))
+    a = met.select(group, F.col("__own").alias("__i"), F.col("__other").alias("__j"), F.col(member).alias("a"))
+    b = met.select(group, F.col("__other").alias("__i"), F.col("__own").alias("__j"), F.col(member).alias("b"))
+    return a.join(b, [group, "__i", "__j"]).where("a < b").select("a", "b")

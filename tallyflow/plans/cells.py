@@ -110,7 +110,7 @@ SELECT row_key,
        THEN TRY_CAST(decode(max(v) FILTER (WHERE c = 'cf1:age')) AS INTEGER) END AS age,
   decode(max(v) FILTER (WHERE c = 'name:first_name')) AS first_name,
   decode(max(v) FILTER (WHERE c = 'name:last_name')) AS last_name
-FROM l WHERE c IN ('cf1:name', 'cf1:age', 'name:first_name', 'name:last_name') GROUP BY row_key
+FROM l GROUP BY row_key
 """
 
 PERSON_PUT_SQL = """

@@ -53,12 +53,12 @@ def rows_from_cells(cells: DataFrame, wanted: dict[str, str], key: str = "row_ke
     """One row per row key with the latest text of each wanted ``family:qualifier``.
 
     ``wanted`` maps an output column name to ``'family:qualifier'``; a
-    missing cell gives null.
+    missing cell gives null, also where a row has none of the wanted cells.
     """
     cell = F.concat(F.col("family"), F.lit(":"), F.col("qualifier"))
     aggs = [
         F.max_by(F.col("value"), F.when(cell == F.lit(fq), F.col("version"))).alias(name)
         for name, fq in wanted.items()
     ]
-    rows = cells.where(cell.isin(*wanted.values())).groupBy(key).agg(*aggs)
+    rows = cells.groupBy(key).agg(*aggs)
     return rows.select(key, *[F.decode(F.col(n), "UTF-8").alias(n) for n in wanted])

@@ -1,7 +1,7 @@
 import pytest
 from compare import assert_same_rows, duck
 
-from tallyflow.plans import cells, films, topics, usage
+from tallyflow.plans import cells, films, retention, tastes, topics, usage, words
 
 CASES = [
     (films.film_title_parts, films.FILM_TITLE_PARTS_SQL),
@@ -21,6 +21,12 @@ CASES = [
     (topics.topic_message_counts, topics.TOPIC_MESSAGE_COUNTS_SQL),
     (topics.shop_brand_category_pairs, topics.SHOP_PAIRS_SQL),
     (topics.access_row_keys, topics.ACCESS_ROW_KEYS_SQL),
+    (topics.access_visits, topics.ACCESS_VISITS_SQL),
+    (topics.order_name_history, topics.ORDER_NAME_HISTORY_SQL),
+    (topics.gateway_traffic_report, topics.GATEWAY_TRAFFIC_SQL),
+    (words.document_keywords, words.DOCUMENT_KEYWORDS_SQL),
+    (tastes.films_liked_together, tastes.FILMS_LIKED_TOGETHER_SQL),
+    (retention.viewer_retention_weeks, retention.VIEWER_RETENTION_SQL),
     (cells.person_cells_scan, cells.PERSON_CELLS_SQL),
     (cells.person_cells_put, cells.PERSON_PUT_SQL),
     (cells.signal_salted_range_scan, cells.SIGNAL_SCAN_SQL),
@@ -115,6 +121,9 @@ def test_element_text_by_id_and_tag():
     assert element_text("<h1>open <i", None, "h1").startswith("open")
     assert element_text("<br id=b>text", "b", "h1") == ""
     assert element_text(None, None, "h1") is None
+    assert element_text("<![x[ <h1>a</h1>", None, "h1") is None
+    assert element_text("<![x[ > <h1>a</h1>", None, "h1") == element_text("<h1>a<!-- x", None, "h1") == "a"
+    assert element_text("<h1>a<!-- > </h1><h1>b</h1>--> c</h1>", None, "h1") == "a c"
 
 
 def test_element_text_of_every_page(spark, sf01):
@@ -124,3 +133,31 @@ def test_element_text_of_every_page(spark, sf01):
     titles = {r.page_id: r.title for r in pages.page_title_text(spark, sf01).collect()}
     assert any(titles.values())
     assert {r.page_id: r.text for r in rows} == titles
+
+
+def test_rows_without_the_wanted_cells_stay(spark):
+    from tallyflow.sources.widecol import rows_from_cells
+
+    # made-up cells
+    cells = [("p1", "cf1", "name", b"old", 1), ("p1", "cf1", "name", b"new", 2), ("p2", "cf2", "other", b"x", 1)]
+    rows = rows_from_cells(spark.createDataFrame(cells, "row_key string, family string, qualifier string, value binary, version bigint"), {"name": "cf1:name"})
+    assert sorted(map(tuple, rows.collect())) == [("p1", "new"), ("p2", None)]
+
+
+def test_signal_scan_finds_every_salt_inside_the_range(spark):
+    from tallyflow.plans.cells import signal_salted_range_scan
+    from tallyflow.sources.widecol import put_cells
+    from tallyflow.workspace import new_folder
+
+    # made-up keys: salt, system, message, time, sequence
+    key = lambda salt, time, system="04", message="112": f"{salt:02d}{system}{message}{time}{salt:09d}"
+    first, last = "20260101000000000", "20260401000000000"
+    wanted = [key(s, f"202602{s % 28 + 1:02d}120000{s:03d}") for s in range(76)] + [key(1, "20260101000000001"), key(2, "20260331235959999")]
+    others = [key(3, first), key(4, last), key(5, "20260201000000000", system="05"), key(6, "20260201000000000", message="113")]
+    cells = [("signal", k, "f", q, v, 1) for k in wanted + others for q, v in (("sink", b"6"), ("source", b"3"), ("station", b"s"))]
+    cells += [("signal", wanted[0], "f", "sink", b"7", 2), ("signal", wanted[1], "f", "source", b"9", 0)]
+    folder = new_folder(spark, "cells")
+    schema = "tbl string, row_key string, family string, qualifier string, value binary, version bigint"
+    put_cells(spark.createDataFrame(cells, schema), f"{folder}/cell_store.parquet")
+    found = signal_salted_range_scan(spark, folder).collect()
+    assert sorted(r.row_key for r in found) == sorted(wanted[1:])

@@ -8,27 +8,34 @@ of them one match per seed.  For each pair of texts the matches that keep their
 order are chained at the least gap cost with a Fenwick tree, and the chains are
 aligned word by word, which finds passages with changed, lost or added words.
 An alignment is divided where the texts have words of their own between passages.
+Where matches lead to several texts that each have only part of a passage, longer
+word runs then find an earlier text that has all of it.
 """
 
 from __future__ import annotations
 
 import bisect
+from collections import deque
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import map_texts, saved, window_hashes, words_of
+from tallyflow.llm.batches import distinct, map_texts, saved, window_hashes, words_of
 from tallyflow.workspace import table
 
 SEED_WORDS, SEED_WINDOW = 6, 10
+#: Texts looked at for frequent seeds, and over how many tasks such a seed is dealt.
+SAMPLED_TEXTS, SALTS = 2000, 64
 #: Fewest words of a passage, and least share of them that must agree.
 PASSAGE_WORDS, LEAST_AGREEMENT = 50, 0.8
 #: Words that differ in a row before two passages are better than one across them.
 DIVIDING_WORDS = 5
-#: Widest gap between chained seeds, in words, and what a word of a gap costs in matched seeds.
-MAX_GAP, GAP_COST = 60, 0.02
+#: Widest gap between chained seeds, in words of both texts together, and what a word of a gap costs in matched seeds.
+MAX_GAP, GAP_COST = 120, 0.02
+#: Chains to one source that a task compares.
+CHAINS_AT_ONCE = 1000
 #: Words of the source read on either side of a chain, and how far an alignment looks ahead.
 REACH, LOOKAHEAD = 96, 8
 
@@ -71,24 +78,26 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 
     A chain scores one for each match less the cost of the words between them;
     the cost of a gap is a difference of position sums, so the best predecessor
-    is a prefix maximum over the other text's positions.  The best chains come
-    first; a chain ends before a gap over ``MAX_GAP`` words.
+    is a prefix maximum over the other text's positions.  As a predecessor no
+    chain counts for more than a gap of ``MAX_GAP`` costs, so one out of reach
+    never wins over a nearer one, however long it is.  The longest chains come first.
     """
     matches = sorted(set(matches))
     ranks = {p: i for i, p in enumerate(sorted({other for _, other in matches}))}
-    tree, scores, links, waiting = PrefixMaximum(len(ranks)), [], [], []
+    tree, scores, lengths, links, waiting = PrefixMaximum(len(ranks)), [], [], [], deque()
     for i, (at, other) in enumerate(matches):
         while waiting and matches[waiting[0]][0] < at:
-            j = waiting.pop(0)
-            tree.update(ranks[matches[j][1]], (scores[j] + GAP_COST * sum(matches[j]), j))
+            j = waiting.popleft()
+            tree.update(ranks[matches[j][1]], (min(scores[j], GAP_COST * MAX_GAP) + GAP_COST * sum(matches[j]), j))
         value, j = tree.query(ranks[other] - 1)
         gain = value - GAP_COST * (at + other)
-        near = j >= 0 and gain > 0 and at - matches[j][0] <= MAX_GAP and other - matches[j][1] <= MAX_GAP
+        near = j >= 0 and gain > 0
         scores.append(1 + (gain if near else 0.0))
+        lengths.append(1 + (lengths[j] if near else 0))
         links.append(j if near else -1)
         waiting.append(i)
     chains, used = [], set()
-    for i in sorted(range(len(matches)), key=lambda i: -scores[i]):
+    for i in sorted(range(len(matches)), key=lambda i: -lengths[i]):
         found = []
         while i >= 0 and i not in used:
             used.add(i)
@@ -230,7 +239,7 @@ def source_pieces(chains: DataFrame, docs: DataFrame, reach: int | None) -> Data
     """``chains`` with the words of the source around each: up to ``reach`` more on either side, or all.
 
     Adds ``piece``, the word and the character where it starts, and whether
-    the source goes on after it.
+    the source goes on after it.  A much quoted source is read by several tasks.
     """
 
     def cut(batches):
@@ -251,8 +260,11 @@ def source_pieces(chains: DataFrame, docs: DataFrame, reach: int | None) -> Data
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *made], names=names)
 
     names = ["id", "source", "anchors", "piece", "first_word", "first_character", "goes_on"]
-    wanted = docs.join(chains.select(F.col("source").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    joined = chains.join(wanted.select(F.col("id").alias("source"), "text"), "source").select("id", "source", "anchors", "text")
+    copies = F.ceil(F.count("*") / CHAINS_AT_ONCE).cast("int").alias("copies")
+    wanted = saved(chains.groupBy(F.col("source").alias("id")).agg(copies), "sources")
+    dealt = chains.join(wanted.withColumnRenamed("id", "source"), "source").withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
+    texts = docs.join(wanted, "id").dropDuplicates(["id"]).select(F.col("id").alias("source"), "text", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    joined = dealt.join(texts.withColumn("copy", F.col("copy").cast("bigint")), ["source", "copy"]).select("id", "source", "anchors", "text")
     ddl = "piece string, first_word int, first_character bigint, goes_on boolean"
     return joined.mapInArrow(cut, f"id bigint, source bigint, anchors array<int>, {ddl}")
 
@@ -287,11 +299,11 @@ def aligned_chains(docs: DataFrame, chains: DataFrame, reach: int | None) -> Dat
                     start, source_start = _characters(a[: starts_a[a0]]), _characters(b[: starts_b[b0]]) + before
                     end = start + _characters(a[starts_a[a0] : ends_a[a1 - 1]])
                     source_end = source_start + _characters(b[starts_b[b0] : ends_b[b1 - 1]])
-                    found = text, source, start, end, source_start, source_end, a1 - a0, agreement, False, None
+                    found = text, source, start, end, source_start, source_end, a1 - a0, a0, agreement, False, None
                     rows.append(dict(zip(schema.names, found, strict=True)))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    names = ["id", "source", "start", "end", "source_start", "source_end", "n_words"]
+    names = ["id", "source", "start", "end", "source_start", "source_end", "n_words", "first_word"]
     more = [("agreement", pa.float64()), ("unfinished", pa.bool_()), ("anchors", pa.list_(pa.int32()))]
     schema = pa.schema([*[(n, pa.int64()) for n in names], *more])
     ddl = ", ".join(f"`{n}` bigint" for n in names) + ", agreement double, unfinished boolean, anchors array<int>"
@@ -301,45 +313,143 @@ def aligned_chains(docs: DataFrame, chains: DataFrame, reach: int | None) -> Dat
     return pairs.select(*columns).mapInArrow(compare, ddl)
 
 
-def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Passages of ``PASSAGE_WORDS`` words or more that an earlier text has too.
+def frequent_seeds(docs: DataFrame) -> np.ndarray:
+    """Seeds that at least one in a hundred of up to about ``SAMPLED_TEXTS`` texts has.
 
-    Returns ``id_col``, ``start`` and ``end`` (characters of the text, end
-    exclusive), ``source_id``, ``source_start``, ``source_end`` (the same
-    passage in the text with a smaller id), ``n_words`` and ``agreement``.  The
-    text with the smallest id keeps its passage and has no row for it.  Null,
-    empty and short texts have no passages, nor have rows without an id; of rows
-    with the same id one counts.  An empty table gives no rows.
+    They only decide how the seeds are dealt over tasks, not what is found.
     """
-    docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    share = SAMPLED_TEXTS / max(docs.count(), 1)
+    sample = docs if share >= 1 else docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+    def sow(texts: list[str]) -> list:
+        return [pa.array([distinct(seeds_of(t.encode("utf-8", "surrogatepass"))[0]).view(np.int64) for t in texts], pa.list_(pa.int64()))]
+
+    counts = map_texts(sample, "id", "text", "seeds array<bigint>", sow).select(F.explode("seeds").alias("seed")).groupBy("seed").count()
+    return np.array([r.seed for r in counts.where(F.col("count") >= SAMPLED_TEXTS / 100).collect()], np.int64)
+
+
+def seed_matches(docs: DataFrame) -> DataFrame:
+    """``id`` and ``at`` of every seed that a text with a smaller id has, with its first occurrence ``source`` and ``source_at``.
+
+    The seeds are shuffled once, and only those with a match go on.  Frequent
+    ones are dealt over ``SALTS`` tasks each, whose first occurrences are then compared.
+    """
+    frequent = frequent_seeds(docs)
 
     def sow(texts: list[str]) -> list:
         found = [seeds_of(t.encode("utf-8", "surrogatepass")) for t in texts]
-        kind = pa.list_(pa.int64())
-        return [pa.array([s.view(np.int64) for s, _ in found], kind), pa.array([at for _, at in found], pa.list_(pa.int32()))]
-
-    sown = map_texts(docs, "id", "text", "seeds array<bigint>, places array<int>", sow)
-    seeds = saved(sown.select("id", F.inline(F.arrays_zip("seeds", "places"))).toDF("id", "seed", "at"), "seeds")
-    first = seeds.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last"))
-    first = first.where("first.id < last").select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at"))
-    matches = seeds.join(first, "seed").where("id > source")
+        seeds = [s.view(np.int64) for s, _ in found]
+        often = [np.isin(s, frequent) for s in seeds]
+        kinds = pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.bool_())
+        return [pa.array(c, kind) for c, kind in zip((seeds, [at.astype(np.int32) for _, at in found], often), kinds, strict=True)]
+
+    sown = map_texts(docs, "id", "text", "seeds array<bigint>, places array<int>, often array<boolean>", sow)
+    seeds = sown.select("id", F.inline(F.arrays_zip("seeds", "places", "often"))).toDF("id", "seed", "at", "often")
+    salt = F.when(F.col("often"), F.pmod(F.xxhash64("id"), F.lit(SALTS))).otherwise(0).cast("int")
+    earlier = Window.partitionBy("seed", "salt").orderBy("id", "at").rowsBetween(Window.unboundedPreceding, 0)
+    met = seeds.withColumn("salt", salt).withColumn("first", F.first(F.struct("id", "at")).over(earlier))
+    met = met.where(F.col("often") | (F.col("id") > F.col("first.id")))
+    met = met.select("id", "at", F.when(F.col("often"), F.col("seed")).alias("often"), F.col("first.id").alias("source"), F.col("first.at").alias("source_at"))
+    if not len(frequent):
+        return met.drop("often")
+    met = saved(met, "seed-matches")
+    firsts = met.where("often is not null").groupBy("often").agg(F.min(F.struct("source", "source_at")).alias("first"))
+    rare = met.where("often is null").select("id", "at", "source", "source_at")
+    return rare.union(met.join(F.broadcast(firsts), "often").select("id", "at", "first.*").where("id > source"))
+
+
+def linked_chains(matches: DataFrame) -> DataFrame:
+    """Chains ``id``, ``source``, ``anchors`` of each text's matches; in a row without a source, where all its matches are."""
     matched = matches.groupBy("id").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("matches"))
+    schema = pa.schema([("id", pa.int64()), ("source", pa.int64()), ("anchors", pa.list_(pa.int32()))])
 
     def link(batches):
         for batch in batches:
             rows = []
             for text, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                sources: dict = {}
-                for m in accompanied(found):
+                found, sources = accompanied(found), {}
+                for m in found:
                     sources.setdefault(m["source"], []).append((m["at"], m["source_at"]))
                 chains = [(c, source) for source, pairs in sources.items() for c in chain(pairs)]
                 rows += [{"id": text, "source": source, "anchors": [x for pair in c for x in pair]} for c, source in uncovered(chains)]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("id", pa.int64()), ("source", pa.int64()), ("anchors", pa.list_(pa.int32()))]))
+                if found:
+                    rows.append({"id": text, "source": None, "anchors": [m["at"] for m in found]})
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return matched.mapInArrow(link, "id bigint, source bigint, anchors array<int>")
 
-    chains = saved(matched.mapInArrow(link, "id bigint, source bigint, anchors array<int>"), "chains")
+
+def passages_along(docs: DataFrame, chains: DataFrame) -> DataFrame:
+    """The passages that aligning the texts along these chains gives."""
     near = saved(aligned_chains(docs, chains, REACH), "aligned")
     far = aligned_chains(docs, near.where("unfinished").select("id", "source", "anchors"), None)
-    found = near.where("not unfinished").union(far)
+    return near.where("not unfinished").union(far).drop("unfinished", "anchors")
+
+
+def open_stretches(places: list[int], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Word spans with matches throughout, long enough for a passage, that no found passage covers."""
+    slack, runs = SEED_WORDS + SEED_WINDOW, []
+    for at in sorted(places):
+        if any(a <= at < b for a, b in taken):
+            continue
+        if runs and at - runs[-1][1] <= slack:
+            runs[-1][1] = at
+        else:
+            runs.append([at, at])
+    return [(max(a - slack, 0), b + slack) for a, b in runs if b - a >= PASSAGE_WORDS // 2 - SEED_WORDS]
+
+
+def composed_matches(docs: DataFrame, chains: DataFrame, found: DataFrame) -> DataFrame:
+    """Matches of longer runs of words in stretches that were matched but gave no passage.
+
+    If earlier texts quote a passage in parts, the seeds of later texts that
+    have all of it lead to those.  A run of ``PASSAGE_WORDS`` leads to a text that
+    has it whole; one of half as many copes with changed words.
+    """
+    taken = found.groupBy("id").agg(F.collect_list(F.struct(F.col("first_word").alias("a"), (F.col("first_word") + F.col("n_words")).alias("b"))).alias("taken"))
+    matched = chains.where("source is null").join(taken, "id", "left").select("id", "anchors", "taken")
+
+    def stretch(batches):
+        for batch in batches:
+            spans = [open_stretches(p, [(t["a"], t["b"]) for t in taken or ()]) for p, taken in zip(*(batch.column(c).to_pylist() for c in (1, 2)))]
+            flat = pa.array([[x for span in found for x in span] for found in spans], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), flat], names=["id", "spans"])
+
+    spans = saved(matched.mapInArrow(stretch, "id bigint, spans array<int>").where(F.size("spans") > 0), "open-stretches")
+
+    def sow(batches):
+        for batch in batches:
+            for text, flat, data in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
+                words = words_of((data or "").encode("utf-8", "surrogatepass"), lower=True)[0]
+                for size in (PASSAGE_WORDS // 2, PASSAGE_WORDS):
+                    hashes = window_hashes(words, size).view(np.int64)
+                    places = np.unique(np.concatenate([np.arange(a, min(b + SEED_WORDS - size + 1, len(hashes))) for a, b in zip(flat[::2], flat[1::2])] + [np.empty(0, int)]))
+                    places = places.astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), text)), pa.array(hashes[places]), pa.array(places)], names=["id", "seed", "at"])
+
+    texts = spans.join(docs, "id").dropDuplicates(["id"]).select("id", "spans", "text")
+    runs = saved(texts.mapInArrow(sow, "id bigint, seed bigint, at int"), "word-runs")
+    first = runs.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
+    first = first.select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at"))
+    return runs.join(first, "seed").where("id > source").select("id", "at", "source", "source_at")
+
+
+def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Passages of ``PASSAGE_WORDS`` words or more that an earlier text has too.
+
+    Returns ``id_col``, ``start`` and ``end`` (characters of the text, end
+    exclusive), ``source_id``, ``source_start``, ``source_end`` (the same
+    passage in the text with a smaller id), ``n_words`` and ``agreement``.  The
+    text with the smallest id keeps its passage and has no row for it.  Ids are
+    whole numbers.  Null, empty and short texts have no passages, nor have rows
+    without an id; of rows with the same id one counts.  An empty table gives no rows.
+    """
+    docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    chains = saved(linked_chains(seed_matches(docs)), "chains")
+    found = saved(passages_along(docs, chains.where("source is not null")), "passages")
+    further = saved(linked_chains(composed_matches(docs, chains, found)).where("source is not null"), "further-chains")
+    if not further.isEmpty():
+        found = found.union(passages_along(docs, further))
     names = ["start", "end", "source_start", "source_end", "n_words", "agreement"]
     found = found.select("id", *names[:2], F.col("source").alias("source_id"), *names[2:])
     return found.distinct().withColumnRenamed("id", id_col)

@@ -92,6 +92,41 @@ def test_passages_near_each_other_are_found_apart(spark):
     assert [(i, len(t.split())) for i, t in found[4:]] == [(5, 60)]
 
 
+def test_passages_after_a_long_one_and_quoted_in_parts_are_found(spark):
+    texts, wanted = {}, {}
+    for i in range(0, 200, 10):
+        long, speech = prose(400), prose(80).split()
+        second = prose(120).split()
+        edited = [w if k % 40 else "other" for k, w in enumerate(second)]
+        texts |= {i: f"{long} {prose(70)} {' '.join(second)}", i + 1: f"{long} {prose(70)} {' '.join(edited)}"}
+        texts |= {i + 2: f"{prose(30)} {' '.join(speech[:45])} {prose(30)}", i + 3: f"{prose(30)} {' '.join(speech[35:])} {prose(30)}"}
+        texts |= {i + 4: f"{prose(30)} {' '.join(speech)} {prose(30)}", i + 5: f"{prose(50)} {' '.join(speech)}"}
+        wanted |= {i + 1: " ".join(edited[1:]), i + 5: " ".join(speech)}
+    found = {}
+    for r in passages.shared_passages(frame(spark, texts.items())).collect():
+        found.setdefault(r.doc_id, []).append(texts[r.doc_id][r.start : r.end])
+    assert set(found) == set(wanted)
+    assert all(any(text in passage for passage in found[i]) for i, text in wanted.items())
+
+
+def test_passages_are_found_at_every_agreement(spark):
+    texts, spans = {}, {}
+    for i in range(300):
+        agreement = (0.95, 0.9, 0.85)[i % 3]
+        passage = prose(CHANCE.randint(60, 120)).split()
+        changed = [w if CHANCE.random() < agreement else CHANCE.choice(WORDS) for w in passage]
+        before = prose(40)
+        texts |= {2 * i: f"{prose(50)} {' '.join(passage)} {prose(20)}", 2 * i + 1: f"{before} {' '.join(changed)} {prose(60)}"}
+        spans[2 * i + 1] = agreement, len(before), len(before) + 1 + len(" ".join(changed))
+    overlap = dict.fromkeys(spans, 0.0)
+    for r in passages.shared_passages(frame(spark, texts.items())).collect():
+        _, start, end = spans[r.doc_id]  # texts with an even id have nothing from an earlier one
+        overlap[r.doc_id] += max(0, min(end, r.end) - max(start, r.start)) / (end - start)
+    for agreement in (0.95, 0.9, 0.85):
+        shares = [overlap[i] for i, (a, *_) in spans.items() if a == agreement]
+        assert sum(s > 0.5 for s in shares) >= 0.9 * len(shares), agreement
+
+
 @pytest.fixture(scope="module")
 def span_model(spark):
     return personal_data.fit_span_model(spark)

@@ -20,7 +20,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import distinct, map_texts, saved, window_hashes, word_hashes
@@ -82,22 +82,34 @@ def content_id(shingles: np.ndarray) -> int:
     return np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64)
 
 
-def text_signatures(docs: DataFrame, size: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """``id_col``, ``n`` shingles, ``content`` (equal for equal sets), ``signature`` and bucket ``keys``; nulls without words."""
-    starts = chunk_starts(percent)
+def text_signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
+    """``id_col``, ``n`` shingles, ``content`` (equal for equal sets) and ``signature``; nulls without words."""
 
     def sign(texts: list[str]) -> list:
         sets = [shingle_set(t, size) for t in texts]
-        signatures = np.array([signature(s) for s in sets], np.uint8).reshape(-1, SYMBOLS)
-        keys = bucket_keys(signatures, starts).view(np.int64)
         return [
             pa.array([len(s) for s in sets], pa.int64()),
             pa.array([content_id(s) if len(s) else None for s in sets], pa.int64()),
-            pa.array([g.tobytes() for g in signatures], pa.binary()),
-            pa.array(list(keys), pa.list_(pa.int64())),
+            pa.array([signature(s).tobytes() for s in sets], pa.binary()),
         ]
 
-    return map_texts(docs, id_col, text_col, "n bigint, content bigint, signature binary, keys array<bigint>", sign)
+    return map_texts(docs, id_col, text_col, "n bigint, content bigint, signature binary", sign)
+
+
+def shared_buckets(traits: DataFrame, percent: int) -> DataFrame:
+    """``key``, ``node`` and ``slot`` for every bucket that a signature shares with another."""
+    starts = chunk_starts(percent)
+
+    def file(batches):
+        for batch in batches:
+            signatures = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, SYMBOLS)
+            keys = pa.array(list(bucket_keys(signatures, starts).view(np.int64)), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), keys], names=["node", "keys"])
+
+    filed = traits.select("node", "signature").mapInArrow(file, "node bigint, keys array<bigint>").select("node", F.posexplode("keys").alias("slot", "key"))
+    beside = Window.partitionBy("key").orderBy("node")
+    alone = F.lag("node").over(beside).isNull() & F.lead("node").over(beside).isNull()
+    return filed.withColumn("alone", alone).where("not alone").select("key", "node", "slot")
 
 
 def closest_pairs(cells: DataFrame, limit: int) -> DataFrame:
@@ -202,25 +214,23 @@ def near_duplicates(
     each other; rows without an id never name a component.  An empty table gives
     no rows.
     """
-    signed = saved(text_signatures(docs, shingle_words, percent, id_col, text_col), "signatures")
-    first = F.min_by(F.struct("n", "signature", "keys"), F.struct(id_col)).alias("first")
+    signed = saved(text_signatures(docs, shingle_words, id_col, text_col), "signatures")
+    first = F.min_by(F.struct("n", "signature"), F.struct(id_col)).alias("first")
     nodes = saved(signed.where("n > 0").groupBy("content").agg(F.min(id_col).alias(id_col), first), "distinct-sets")
-    filed = nodes.select(F.col("content").alias("node"), F.posexplode("first.keys").alias("slot", "key"))
-    counts = filed.groupBy("key").count().where("count > 1")
     traits = nodes.select(F.col("content").alias("node"), "first.n", "first.signature")
-    shared = saved(filed.join(counts.select("key"), "key").join(traits, "node"), "shared-buckets")
+    shared = saved(shared_buckets(traits, percent), "shared-buckets")
     counts = saved(shared.groupBy("key").count(), "bucket-sizes")
 
     limit = distance_limit(SYMBOLS, percent)
     sets_of = lambda wanted: shingle_sets(wanted.distinct(), docs, nodes, shingle_words, id_col, text_col)
-    pairs = saved(closest_pairs(bucket_cells(shared, counts), limit), "closest-pairs")
+    pairs = saved(closest_pairs(bucket_cells(shared.join(traits, "node"), counts), limit), "closest-pairs")
     links = saved(confirmed(pairs, sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), percent), "links")
 
     groups = connected_components(links)
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     undecided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
     undecided = saved(undecided.where("low != high").select("key", "count"), "undecided-buckets")
-    members = grouped.join(undecided.select("key"), "key", "left_semi")
+    members = grouped.join(undecided.select("key"), "key", "left_semi").join(traits, "node")
     sets = sets_of(members.select("node"))
     pairs = saved(open_pairs(bucket_cells(with_shareable(members, sets), undecided), limit, percent), "open-pairs")
     more = confirmed(pairs, sets, percent)

@@ -19,9 +19,11 @@ def replace_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", tex
     done = F.coalesce(F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     piece = F.struct("start", "end", "_label", F.col("_done").alias("done"))
     lists = marked.withColumn("_done", done).groupBy("_id").agg(F.sort_array(F.collect_list(piece)).alias("_spans"), F.max("end").alias("_rest"))
-    text = F.col(text_col)
+    # The row is kept in a struct, so that its columns may have any names.
+    text = F.col("_row")[text_col]
     part = lambda start, size: F.substring(text, (start + 1).cast("int"), F.greatest(size, F.lit(0)).cast("int"))
     pieces = F.transform("_spans", lambda s: F.concat(part(s["done"], s["start"] - s["done"]), s["_label"]))
     replaced = F.concat(F.array_join(pieces, ""), part(F.col("_rest"), F.length(text)))
-    joined = docs.join(lists, F.col(id_col) == F.col("_id"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(replaced)).drop("_id", "_spans", "_rest")
+    joined = docs.select(F.struct("*").alias("_row")).join(lists, F.col("_row")[id_col] == F.col("_id"), "left")
+    changed = F.when(F.col("_spans").isNull(), text).otherwise(replaced)
+    return joined.select(*[(changed if c == text_col else F.col("_row")[c]).alias(c) for c in docs.columns])

@@ -81,6 +81,12 @@ def test_shared_passages_keep_the_first(spark):
     assert [r.doc_id for r in left if passage in (r.text or "")] == [0]
 
 
+def test_spans_are_replaced_in_rows_with_any_columns(spark):
+    docs = spark.createDataFrame([(1, "abcdef", "x", "y"), (2, None, "x", "y")], "doc_id int, text string, _id string, _spans string")
+    spans = spark.createDataFrame([(1, 1, 3), (1, 2, 4)], "doc_id int, start bigint, end bigint")
+    assert sorted(map(tuple, replace_spans(docs, spans, label="'-'").collect())) == [(1, "a--ef", "x", "y"), (2, None, "x", "y")]
+
+
 def test_passages_near_each_other_are_found_apart(spark):
     shared = [prose(n) for n in (60, 60, 150, 80, 20, 34)]
     own = lambda *parts: " ".join(p if isinstance(p, str) else prose(p) for p in parts)

@@ -44,21 +44,23 @@ class CentredRows:
 
     def __init__(self, chunks: DataFrame, size: int):
         self.chunks, self.size = chunks, size
-        summed = self._summed(lambda rows: [np.concatenate([[len(rows)], rows.sum(0)])], 1 + size, "decimal(38,0)")
+        summed = self._summed(lambda rows: np.concatenate([[len(rows)], rows.sum(0)]), 1 + size, "decimal(38,0)")
         self.n, self.sums = int(summed[0]), [int(s) for s in summed[1:]]
         self.floor = np.array([s // max(self.n, 1) for s in self.sums], np.int64)
         self.rest = np.array([s % max(self.n, 1) / max(self.n, 1) for s in self.sums])
 
     def _summed(self, function, length: int, kind: str = "double") -> list:
-        """The sum over all chunks of what ``function`` yields for each, added up by place."""
+        """The sum over all chunks of what ``function`` makes of each, added up by place: first in each task, then over the tasks."""
         size = self.size
 
         def run(batches):
+            total = None
             for batch in batches:
                 for data in batch.column(0):
-                    rows = np.frombuffer(data.as_buffer(), np.int64).reshape(-1, size)
-                    for made in function(rows):
-                        yield pa.RecordBatch.from_arrays([pa.array(range(len(made)), pa.int32()), pa.array(made)], names=["place", "value"])
+                    made = function(np.frombuffer(data.as_buffer(), np.int64).reshape(-1, size))
+                    total = made if total is None else total + made
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], names=["place", "value"])
 
         stored = "bigint" if kind != "double" else kind
         sums = self.chunks.select("data").mapInArrow(run, f"place int, value {stored}").groupBy("place").agg(F.sum(F.col("value").cast(kind)).alias("value"))
@@ -71,7 +73,7 @@ class CentredRows:
 
         def run(rows):
             centred = (rows - floor) - rest
-            yield (centred @ direction) @ centred
+            return (centred @ direction) @ centred
 
         return np.array(self._summed(run, self.size))
 
@@ -82,7 +84,7 @@ class CentredRows:
         def run(rows):
             centred = (rows - floor) - rest
             made = centred @ projection
-            yield np.concatenate([[np.square(centred).sum()], (made.T @ made).ravel()])
+            return np.concatenate([[np.square(centred).sum()], (made.T @ made).ravel()])
 
         found = np.array(self._summed(run, 1 + k * k)) / self.n
         return float(found[0]), found[1:].reshape(k, k)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.llm.batches import distinct, map_texts, saved, window_hashes, words_of
+from tallyflow.operators.joins import bounded_broadcast
 from tallyflow.workspace import table
 
 SEED_WORDS, SEED_WINDOW = 6, 10
@@ -235,6 +236,12 @@ def _characters(data: bytes) -> int:
     return int(np.count_nonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80))
 
 
+def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ids ``wanted`` has; the others are left out before a shuffle where the ids are few enough to broadcast."""
+    ids = saved(wanted.select("id").distinct(), "wanted-ids")
+    return docs.join(bounded_broadcast(ids), "id", "left_semi")
+
+
 def source_pieces(chains: DataFrame, docs: DataFrame, reach: int | None) -> DataFrame:
     """``chains`` with the words of the source around each: up to ``reach`` more on either side, or all.
 
@@ -263,7 +270,7 @@ def source_pieces(chains: DataFrame, docs: DataFrame, reach: int | None) -> Data
     copies = F.ceil(F.count("*") / CHAINS_AT_ONCE).cast("int").alias("copies")
     wanted = saved(chains.groupBy(F.col("source").alias("id")).agg(copies), "sources")
     dealt = chains.join(wanted.withColumnRenamed("id", "source"), "source").withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
-    texts = docs.join(wanted, "id").dropDuplicates(["id"]).select(F.col("id").alias("source"), "text", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    texts = docs.join(bounded_broadcast(wanted), "id").dropDuplicates(["id"]).select(F.col("id").alias("source"), "text", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     joined = dealt.join(texts.withColumn("copy", F.col("copy").cast("bigint")), ["source", "copy"]).select("id", "source", "anchors", "text")
     ddl = "piece string, first_word int, first_character bigint, goes_on boolean"
     return joined.mapInArrow(cut, f"id bigint, source bigint, anchors array<int>, {ddl}")
@@ -307,7 +314,7 @@ def aligned_chains(docs: DataFrame, chains: DataFrame, reach: int | None) -> Dat
     more = [("agreement", pa.float64()), ("unfinished", pa.bool_()), ("anchors", pa.list_(pa.int32()))]
     schema = pa.schema([*[(n, pa.int64()) for n in names], *more])
     ddl = ", ".join(f"`{n}` bigint" for n in names) + ", agreement double, unfinished boolean, anchors array<int>"
-    own = docs.join(chains.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    own = with_ids(docs, chains).dropDuplicates(["id"])
     pairs = source_pieces(chains, docs, reach).join(own, "id")
     columns = "id", "source", "anchors", "piece", "first_word", "first_character", "goes_on", "text"
     return pairs.select(*columns).mapInArrow(compare, ddl)
@@ -354,8 +361,9 @@ def seed_matches(docs: DataFrame) -> DataFrame:
         return met.drop("often")
     met = saved(met, "seed-matches")
     firsts = met.where("often is not null").groupBy("often").agg(F.min(F.struct("source", "source_at")).alias("first"))
-    rare = met.where("often is null").select("id", "at", "source", "source_at")
-    return rare.union(met.join(F.broadcast(firsts), "often").select("id", "at", "first.*").where("id > source"))
+    known = met.join(F.broadcast(firsts), "often", "left")
+    source, place = (F.coalesce(f"first.{c}", c).alias(c) for c in ("source", "source_at"))
+    return known.select("id", "at", source, place).where("id > source")
 
 
 def linked_chains(matches: DataFrame) -> DataFrame:
@@ -427,7 +435,7 @@ def composed_matches(docs: DataFrame, chains: DataFrame, found: DataFrame) -> Da
                     places = places.astype(np.int32)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), text)), pa.array(hashes[places]), pa.array(places)], names=["id", "seed", "at"])
 
-    texts = spans.join(docs, "id").dropDuplicates(["id"]).select("id", "spans", "text")
+    texts = spans.join(with_ids(docs, spans), "id").dropDuplicates(["id"]).select("id", "spans", "text")
     runs = saved(texts.mapInArrow(sow, "id bigint, seed bigint, at int"), "word-runs")
     first = runs.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
     first = first.select("seed", F.col("first.id").alias("source"), F.col("first.at").alias("source_at"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import bisect
 from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -366,13 +367,19 @@ def seed_matches(docs: DataFrame) -> DataFrame:
     return known.select("id", "at", source, place).where("id > source")
 
 
+def slices_of(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """Batches of a few rows each, as the lists in them take far more memory once they are Python objects."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def linked_chains(matches: DataFrame) -> DataFrame:
     """Chains ``id``, ``source``, ``anchors`` of each text's matches; in a row without a source, where all its matches are."""
     matched = matches.groupBy("id").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("matches"))
     schema = pa.schema([("id", pa.int64()), ("source", pa.int64()), ("anchors", pa.list_(pa.int32()))])
 
     def link(batches):
-        for batch in batches:
+        for batch in slices_of(batches):
             rows = []
             for text, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found, sources = accompanied(found), {}
@@ -418,7 +425,7 @@ def composed_matches(docs: DataFrame, chains: DataFrame, found: DataFrame) -> Da
     matched = chains.where("source is null").join(taken, "id", "left").select("id", "anchors", "taken")
 
     def stretch(batches):
-        for batch in batches:
+        for batch in slices_of(batches):
             spans = [open_stretches(p, [(t["a"], t["b"]) for t in taken or ()]) for p, taken in zip(*(batch.column(c).to_pylist() for c in (1, 2)))]
             flat = pa.array([[x for span in found for x in span] for found in spans], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), flat], names=["id", "spans"])
@@ -427,7 +434,8 @@ def composed_matches(docs: DataFrame, chains: DataFrame, found: DataFrame) -> Da
 
     def sow(batches):
         for batch in batches:
-            for text, flat, data in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
+            for i in range(batch.num_rows):
+                text, flat, data = (batch.column(c)[i].as_py() for c in range(3))
                 words = words_of((data or "").encode("utf-8", "surrogatepass"), lower=True)[0]
                 for size in (PASSAGE_WORDS // 2, PASSAGE_WORDS):
                     hashes = window_hashes(words, size).view(np.int64)

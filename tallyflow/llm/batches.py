@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.workspace import new_folder, ship_package
@@ -17,6 +18,22 @@ from tallyflow.workspace import new_folder, ship_package
 TEXTS_AT_ONCE = 1000
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs run inside hand Python functions at most ``rows`` rows at once.
+
+    Spark's default of 10,000 is too many for rows with whole texts or long
+    lists.  Only the memory of a task depends on it, not the result.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, rows if int(before) <= 0 else min(rows, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def map_texts(
     docs: DataFrame, id_col: str, text_col: str, columns: str, function: Callable[[list[str]], list]
 ) -> DataFrame:

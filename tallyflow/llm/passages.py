@@ -16,14 +16,13 @@ from __future__ import annotations
 
 import bisect
 from collections import deque
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.batches import distinct, map_texts, saved, window_hashes, words_of
+from tallyflow.llm.batches import batches_of, distinct, map_texts, saved, window_hashes, words_of
 from tallyflow.operators.joins import bounded_broadcast
 from tallyflow.workspace import table
 
@@ -38,6 +37,8 @@ DIVIDING_WORDS = 5
 MAX_GAP, GAP_COST = 120, 0.02
 #: Chains to one source that a task compares.
 CHAINS_AT_ONCE = 1000
+#: Rows of whole texts, or of lists of matches, that a task holds at once.
+ROWS_AT_ONCE = 200
 #: Words of the source read on either side of a chain, and how far an alignment looks ahead.
 REACH, LOOKAHEAD = 96, 8
 
@@ -367,19 +368,13 @@ def seed_matches(docs: DataFrame) -> DataFrame:
     return known.select("id", "at", source, place).where("id > source")
 
 
-def slices_of(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
-    """Batches of a few rows each, as the lists in them take far more memory once they are Python objects."""
-    for batch in batches:
-        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
-
-
 def linked_chains(matches: DataFrame) -> DataFrame:
     """Chains ``id``, ``source``, ``anchors`` of each text's matches; in a row without a source, where all its matches are."""
     matched = matches.groupBy("id").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("matches"))
     schema = pa.schema([("id", pa.int64()), ("source", pa.int64()), ("anchors", pa.list_(pa.int32()))])
 
     def link(batches):
-        for batch in slices_of(batches):
+        for batch in batches:
             rows = []
             for text, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found, sources = accompanied(found), {}
@@ -425,7 +420,7 @@ def composed_matches(docs: DataFrame, chains: DataFrame, found: DataFrame) -> Da
     matched = chains.where("source is null").join(taken, "id", "left").select("id", "anchors", "taken")
 
     def stretch(batches):
-        for batch in slices_of(batches):
+        for batch in batches:
             spans = [open_stretches(p, [(t["a"], t["b"]) for t in taken or ()]) for p, taken in zip(*(batch.column(c).to_pylist() for c in (1, 2)))]
             flat = pa.array([[x for span in found for x in span] for found in spans], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column(0), flat], names=["id", "spans"])
@@ -461,11 +456,12 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id; of rows with the same id one counts.  An empty table gives no rows.
     """
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    chains = saved(linked_chains(seed_matches(docs)), "chains")
-    found = saved(passages_along(docs, chains.where("source is not null")), "passages")
-    further = saved(linked_chains(composed_matches(docs, chains, found)).where("source is not null"), "further-chains")
-    if not further.isEmpty():
-        found = found.union(passages_along(docs, further))
+    with batches_of(docs.sparkSession, ROWS_AT_ONCE):
+        chains = saved(linked_chains(seed_matches(docs)), "chains")
+        found = saved(passages_along(docs, chains.where("source is not null")), "passages")
+        further = saved(linked_chains(composed_matches(docs, chains, found)).where("source is not null"), "further-chains")
+        if not further.isEmpty():
+            found = found.union(saved(passages_along(docs, further), "further-passages"))
     names = ["start", "end", "source_start", "source_end", "n_words", "agreement"]
     found = found.select("id", *names[:2], F.col("source").alias("source_id"), *names[2:])
     return found.distinct().withColumnRenamed("id", id_col)

@@ -1,8 +1,9 @@
 """Toxicity by a weighted finite-state grammar of abusive clauses.
 
-Five small transducers read a clause word by word and hand their output on:
-reported speech, negation, target, insult and threat.  An insult or threat gives
-its weight, raised next to a target and lowered where it is negated or only
+Five small transducers each read a symbol for every word of a clause and write
+another, with a weight: reported speech, negation, target, threat and insult.
+Composed, they are one machine that reads a clause once.  An insult or threat
+gives its weight, raised next to a target and lowered where it is negated or only
 reported.  The stems of insults and their weights are learned from labelled
 texts, as is the step from the weights of a text's clauses to its score.
 """
@@ -11,7 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +34,8 @@ THREATS = frozenset("kill hurt destroy murder stab töten umbringen verletzen tu
 TRAINING_TEXTS = 10_000
 #: Lengths of the word beginnings that can become a stem; whole words can too.
 STEM_LENGTHS = (5, 6, 7)
-#: Fewest toxic texts, and least share of them, with a stem, and how many times likelier it must be in toxic texts.
-LEAST_TEXTS, LEAST_SHARE, LEAST_RATIO = 5, 0.02, 12.0
+#: Fewest toxic texts with a stem, whatever their share, as a rare language has few; how many times likelier it must be in toxic texts.
+LEAST_TEXTS, LEAST_RATIO = 5, 12.0
 
 TARGET_FACTOR, NEGATED_FACTOR, REPORTED_FACTOR, THREAT_WEIGHT = 1.25, 0.4, 0.6, 2.0
 #: How many words a negation or a target reaches.
@@ -55,27 +58,97 @@ class ToxicityModel:
         return re.compile(r"\b(?:" + "|".join(words) + r")\b")
 
     def weight(self, word: str) -> float:
-        """Output of the insult transducer for one word."""
+        """What a word weighs as an insult; 0 if it is none."""
         return max(self.stems.get(word, 0.0), *(self.stems.get(word[:n] + "*", 0.0) for n in STEM_LENGTHS))
 
 
+@dataclass(frozen=True)
+class Transducer:
+    """A machine that reads a symbol, writes a symbol with a weight and changes its state.
+
+    ``arcs[state]`` leads from a symbol to the next state, what is written and the
+    weight.  The symbol ``ANY`` stands for all without an arc, which are written
+    as they were read.  State 0 is the first.
+    """
+
+    arcs: list[dict[str, tuple[int, str, float]]]
+
+    def step(self, state: int, symbol: str) -> tuple[int, str, float]:
+        arcs = self.arcs[state]
+        if symbol in arcs:
+            return arcs[symbol]
+        after, _, weight = arcs.get(ANY, (state, ANY, 1.0))
+        return after, symbol, weight
+
+    def run(self, symbols: Iterable[str]) -> list[tuple[str, float]]:
+        """What is written for a row of symbols."""
+        state, written = 0, []
+        for symbol in symbols:
+            state, out, weight = self.step(state, symbol)
+            written.append((out, weight))
+        return written
+
+    def then(self, other: Transducer) -> Transducer:
+        """One machine that does what this one and then ``other`` do; weights multiply.
+
+        Its states are the pairs of states that symbols of words can lead to.
+        """
+        states, arcs = {(0, 0): 0}, []
+        for mine, others in (pairs := [(0, 0)]):
+            arcs.append({})
+            for symbol in WORD_SYMBOLS:
+                after, passed, weight = self.step(mine, symbol)
+                other_after, written, other_weight = other.step(others, passed)
+                if (after, other_after) not in states:
+                    states[after, other_after] = len(pairs)
+                    pairs.append((after, other_after))
+                arcs[-1][symbol] = states[after, other_after], written, weight * other_weight
+        return Transducer(arcs)
+
+
+ANY = "any"
+#: What a word can be to the first transducer, and which symbols of the last one count.
+WORD_SYMBOLS = ("word", "report", "negation", "target", "insult", "threat")
+COUNTED = ("insult", "aimed threat")
+
+
+def _within_reach(symbol: str, arcs: dict[str, tuple[str, float]]) -> Transducer:
+    """Writes what ``arcs`` says for the ``REACH`` words after ``symbol``; the state is how many of them are left."""
+    begin = {symbol: (REACH, symbol, 1.0)}
+    near = [{ANY: (left - 1, ANY, 1.0)} | {s: (left - 1, *arc) for s, arc in arcs.items()} | begin for left in range(1, REACH + 1)]
+    return Transducer([begin, *near])
+
+
+REPORTED_SPEECH = Transducer([{"report": (1, "report", 1.0)}, {ANY: (1, ANY, REPORTED_FACTOR)}])
+NEGATION = _within_reach("negation", {"insult": ("insult", NEGATED_FACTOR), "threat": ("denied threat", 1.0)})
+TARGET = _within_reach("target", {"insult": ("aimed insult", 1.0)})
+_RAISED = {"threat": (1, "threat", 1.0), "denied threat": (2, "threat", 1.0)}
+#: A threat counts once its target follows.
+THREAT = Transducer(
+    [
+        _RAISED,
+        _RAISED | {"target": (0, "aimed threat", THREAT_WEIGHT)},
+        _RAISED | {"target": (0, "aimed threat", THREAT_WEIGHT * NEGATED_FACTOR)},
+    ]
+)
+INSULT = Transducer([{"aimed insult": (0, "insult", TARGET_FACTOR)}])
+PARTS = (REPORTED_SPEECH, NEGATION, TARGET, THREAT, INSULT)
+GRAMMAR = reduce(Transducer.then, PARTS)
+
+_SYMBOLS = {word: symbol for symbol, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for word in words}
+
+
 def clause_weight(model: ToxicityModel, clause: str) -> float:
-    """What the composed transducers give for one lower-case clause."""
-    total, reported, negated_until, target_until, pending = 0.0, False, -1, -1, 0.0
-    for i, word in enumerate(_WORD.findall(clause)):
-        if word in REPORTS:
-            reported = True
-        elif word in NEGATIONS:
-            negated_until = i + REACH
-        elif word in TARGETS:
-            # A threat counts once its target follows, an insult more.
-            total, pending, target_until = total + pending, 0.0, i + REACH
-        else:
-            factor = (NEGATED_FACTOR if i <= negated_until else 1.0) * (REPORTED_FACTOR if reported else 1.0)
-            if word in THREATS:
-                pending = THREAT_WEIGHT * factor
-            elif weight := model.weight(word):
-                total += weight * factor * (TARGET_FACTOR if i <= target_until else 1.0)
+    """What the grammar gives for one lower-case clause: the summed weights of its insults and aimed threats."""
+    total, state = 0.0, 0
+    for word in _WORD.findall(clause):
+        symbol, own = _SYMBOLS.get(word), 1.0
+        if symbol is None:
+            own = model.weight(word)
+            symbol = "insult" if own else "word"
+        state, written, weight = GRAMMAR.arcs[state][symbol]
+        if written in COUNTED:
+            total += own * weight
     return total
 
 
@@ -122,7 +195,7 @@ def learn_stems(labelled: DataFrame, text_col: str, label_col: str) -> dict[str,
     sums = seen.groupBy("stem").agg(F.count("before").alias("contexts"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     n_toxic, n_clean = max(1, totals.get(True, 0)), max(1, totals.get(False, 0))
     ratio = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
-    common = F.least("contexts", "toxic") >= max(LEAST_TEXTS, LEAST_SHARE * n_toxic)
+    common = F.least("contexts", "toxic") >= LEAST_TEXTS
     likely = sums.where(common & (ratio >= LEAST_RATIO)).select("stem", F.log(ratio))
     # At most as many as the words of TRAINING_TEXTS texts allow.
     found = dict(likely.collect())

@@ -222,6 +222,34 @@ def test_toxicity_learns_insults_and_hears_negation(spark):
     assert weigh("i will kill you") > 0 == weigh("kill the lights")
 
 
+def test_toxicity_grammar_does_what_its_parts_do_in_turn():
+    for _ in range(300):
+        words = CHANCE.choices(toxicity.WORD_SYMBOLS, k=CHANCE.randint(0, 15))
+        symbols, weights = words, [1.0] * len(words)
+        for part in toxicity.PARTS:
+            written = part.run(symbols)
+            symbols, weights = [s for s, _ in written], [w * x for w, (_, x) in zip(weights, written)]
+        assert [s for s, _ in toxicity.GRAMMAR.run(words)] == symbols
+        assert [w for _, w in toxicity.GRAMMAR.run(words)] == pytest.approx(weights)
+
+
+def test_toxicity_learns_insults_of_rare_languages(spark):
+    # Made-up insults: one in 300 toxic texts, the other in six.
+    insult = lambda i: "snarfoid" if i < 6 else "blorgish"
+    rows = [(f"{prose(8)} {insult(i)} {prose(8)}", 1) for i in range(306)] + [(prose(16), 0) for _ in range(900)] + [(None, 0), ("", None)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert model.weight("snarfoid") > 0 and model.weight("blorgish") > 0
+
+
+def test_toxicity_of_empty_tables_and_very_long_texts(spark):
+    empty = spark.createDataFrame([], "doc_id bigint, text string, toxic int")
+    assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty)).collect() == []
+    model = toxicity.ToxicityModel({"blorgish": 3.0})  # a made-up insult
+    docs = frame(spark, [(1, prose(60_000)), (2, prose(60_000) + " you blorgish")])
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert scores[1] < scores[2]
+
+
 def test_pipeline_decides_by_row(spark):
     # Made-up addresses.
     clean, passage = [prose(80) for _ in range(3)], prose(60)

@@ -226,16 +226,18 @@ def shop_leaderboard(
 
 
 def status_running_bytes(
-    log: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+    log: DataFrame, out: str, checkpoint: str, idle_ms: int | None = None,
+    trigger: dict | None = None, name: str | None = None,
 ) -> StreamingQuery:
     """Per response status, running bytes and lines kept by a user state update.
 
     The update function (:func:`tallyflow.streaming.state.add_bytes`) gets the
-    old state and the new lines of one status and returns the new totals.
+    old state and each task's sums of one status and returns the new totals.
+    With ``idle_ms`` it forgets a status that had no lines for so many milliseconds.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    from tallyflow.streaming.state import STATE_SCHEMA, TOTALS_SCHEMA, add_bytes
+    from tallyflow.streaming.state import STATE_SCHEMA, TOTALS_SCHEMA, add_bytes, sum_per_status
     from tallyflow.workspace import ship_package
 
     ship_package(log.sparkSession)
@@ -244,7 +246,11 @@ def status_running_bytes(
     lines = once_per_message(of_topic(log, "access")).where(F.size(f) == 5).select(
         F.get(f, 3).alias("status"), F.coalesce(whole_number(F.get(f, 4)), F.lit(0)).alias("bytes")
     )
-    totals = lines.groupBy("status").applyInPandasWithState(
-        add_bytes, TOTALS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    sums = lines.mapInPandas(sum_per_status, "status string, bytes bigint, lines bigint")
+
+    def update(key, chunks, state):
+        return add_bytes(key, chunks, state, idle_ms)
+
+    timeout = GroupStateTimeout.NoTimeout if idle_ms is None else GroupStateTimeout.ProcessingTimeTimeout
+    totals = sums.groupBy("status").applyInPandasWithState(update, TOTALS_SCHEMA, STATE_SCHEMA, "update", timeout)
     return _update_changelog(totals, out, checkpoint, trigger, name)

@@ -18,15 +18,35 @@ TOTALS_SCHEMA = T.StructType(
 )
 
 
-def add_bytes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New state = old totals + the bytes and line count of the new lines.
+def sum_per_status(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``status``, ``bytes`` and ``lines`` summed within a task: one row for each status it has.
 
-    The new lines arrive as Arrow-sized chunks and are summed chunk by chunk,
-    so one status never has to fit in memory at once.
+    However many lines a status has, the task that keeps its state gets one row
+    from each task before it.
     """
+    sums: dict[str, list[int]] = {}
+    for chunk in chunks:
+        for status, added, lines in chunk.groupby("status")["bytes"].agg(["sum", "size"]).itertuples():
+            total = sums.setdefault(status, [0, 0])
+            total[0] += int(added)
+            total[1] += int(lines)
+    yield pd.DataFrame([(status, *total) for status, total in sums.items()], columns=["status", "bytes", "lines"])
+
+
+def add_bytes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState, idle_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    """New state = old totals + the sums of bytes and lines of the new lines.
+
+    With ``idle_ms`` a status without new lines for so long is forgotten and
+    starts from zero when it comes again; its last totals stay in the output.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
     total, lines = state.get if state.exists else (0, 0)
     for chunk in chunks:
         total += int(chunk["bytes"].sum())
-        lines += len(chunk)
+        lines += int(chunk["lines"].sum())
     state.update((total, lines))
+    if idle_ms is not None:
+        state.setTimeoutDuration(idle_ms)
     yield pd.DataFrame({"status": [key[0]], "total_bytes": [total], "lines": [lines]})

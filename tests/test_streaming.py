@@ -2,7 +2,9 @@
 
 import datetime as dt
 import uuid
+from unittest import mock
 
+import pandas as pd
 import pytest
 
 from tallyflow.sources.topics import TOPIC_LOG_SCHEMA, intake_cap, read_log_files, starting_offsets_json
@@ -125,3 +127,26 @@ def test_resume_from_ledger_skips_stored_offsets(spark, lateness):
     kept = ledger_table.after_ledger(static, ledger)
     assert sorted((r.partition, r.offset) for r in kept.collect()) == [(0, 2), (0, 3), (1, 0), (1, 1)]
     assert once_per_message(static, lateness).count() == 6
+
+
+def test_running_bytes_get_one_row_per_status_and_task():
+    from tallyflow.streaming.state import sum_per_status
+
+    chunks = [pd.DataFrame({"status": ["200"] * 5 + ["404"], "bytes": range(6)}), pd.DataFrame({"status": ["200"], "bytes": [7]})]
+    (sums,) = sum_per_status(iter(chunks))
+    assert sorted(sums.itertuples(index=False, name=None)) == [("200", 17, 6), ("404", 5, 1)]
+    (none,) = sum_per_status(iter([]))
+    assert none.empty
+
+
+def test_running_bytes_forget_idle_statuses():
+    from tallyflow.streaming.state import add_bytes
+
+    state = mock.Mock(hasTimedOut=False, exists=True, get=(10, 1))
+    (totals,) = add_bytes(("200",), iter([pd.DataFrame({"bytes": [5, 6], "lines": [1, 2]})]), state, 60_000)
+    assert totals.iloc[0].tolist() == ["200", 21, 4]
+    state.update.assert_called_once_with((21, 4))
+    state.setTimeoutDuration.assert_called_once_with(60_000)
+    state.hasTimedOut = True
+    assert list(add_bytes(("200",), iter([]), state, 60_000)) == []
+    state.remove.assert_called_once_with()

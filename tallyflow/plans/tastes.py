@@ -18,7 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.operators.joins import pairs_within
+from tallyflow.operators.overlaps import close_sets
 from tallyflow.operators.ranking import global_positions, top_n_per_group
 from tallyflow.plans.ratings import counted_ratings, films, ratings
 from tallyflow.workspace import new_folder
@@ -38,14 +38,8 @@ def films_liked_together(spark: SparkSession, tables_dir: str, threshold: float
     liked.join(titles, "movie_id", "left_semi").write.parquet(folder)
     likes = spark.read.parquet(folder)
 
-    admirers = likes.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    shared = pairs_within(likes, "user_id", "movie_id").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    of = lambda c: admirers.select(F.col("movie_id").alias(c), F.col("n").alias(f"n_{c}"))
-    alike = shared.join(of("a"), "a").join(of("b"), "b")
-    alike = alike.withColumn("similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared")))
-    side = lambda a, b: F.struct(F.col(a).alias("movie_id"), F.col(b).alias("other_id"))
-    both = alike.select(F.inline(F.array(side("a", "b"), side("b", "a"))), "shared", "similarity")
-    best = top_n_per_group(both, ["movie_id"], [F.desc("similarity"), F.asc("other_id")], k)
+    alike = close_sets(likes, "movie_id", "user_id", k)
+    best = top_n_per_group(alike, ["movie_id"], [F.desc("similarity"), F.asc("other_id")], k)
     names = titles.select(F.col("movie_id").alias("other_id"), F.col("title").alias("other_title"))
     return best.join(names, "other_id").select("movie_id", "rank", "other_id", "other_title", "shared", "similarity")
 

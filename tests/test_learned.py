@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyflow.operators import joins
+from tallyflow.operators import joins, overlaps
 from tallyflow.plans import audit, tastes, usage
 from tallyflow.workspace import new_folder, table
 
@@ -21,6 +21,26 @@ def test_pairs_within_groups_of_many_blocks(spark, monkeypatch):
     assert found == sorted((a, b) for ms in groups.values() for a in ms for b in ms if a < b)
 
 
+def test_liked_together_ranks_few_candidates_of_many_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_SETS", 20)
+    # Few viewers and many titles: most fractions are equal, and the first viewer likes every title.
+    likes = {u: set(CHANCE.sample(range(90), 90 if u == 0 else 6)) for u in range(30)}
+    rows = spark.createDataFrame([(u, m, 5.0, m) for u, ms in likes.items() for m in ms], "user_id bigint, movie_id bigint, score double, rated_at bigint")
+    rows.write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.range(90).selectExpr("id as movie_id", "string(id) as title").write.parquet(f"{tmp_path}/films.parquet")
+    ranked = []
+    rank = tastes.top_n_per_group
+    monkeypatch.setattr(tastes, "top_n_per_group", lambda df, *args: ranked.append(df.count()) or rank(df, *args))
+    found = tastes.films_liked_together(spark, str(tmp_path), k=2).select("movie_id", "rank", "other_id", "shared", "similarity")
+    admirers = {m: {u for u, ms in likes.items() if m in ms} for m in range(90)}
+    expected = []
+    for m, own in admirers.items():
+        alike = sorted((-len(own & other) / len(own | other), o, len(own & other)) for o, other in admirers.items() if o != m)
+        expected += [(m, r, o, shared, -s) for r, (s, o, shared) in enumerate(alike[:2], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert ranked[0] < 90 * 89 / 4
+
+
 def test_recommendations_learn_tastes(spark):
     # Two kinds of viewers, each fond of other titles; nobody has rated everything.
     rows = [(u, m, float((5 if u % 2 == m % 2 else 1)), u * 100 + m) for u in range(60) for m in range(30) if (u * 7 + m * 3) % 5]

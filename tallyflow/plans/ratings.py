@@ -684,7 +684,9 @@ def ratings_with_title_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     The figures a window over each title would attach to every row, computed
     as one aggregate per title joined back on ``movie_id``: a title that
     holds a large share of the ratings is combined map-side instead of being
-    gathered into one window task.
+    gathered into one window task.  The figures are saved, so that their number
+    is known and they are broadcast where they are few: the ratings then need
+    neither a shuffle nor a sort.
     """
     r = counted_ratings(spark, tables_dir)
     total, count = rounded_mean(F.col("score"))
@@ -692,7 +694,9 @@ def ratings_with_title_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("score").alias("max_score"), F.min("score").alias("min_score"),
         total.alias("__t"), count.alias("__n"),
     ).select("movie_id", "max_score", "min_score", mean_half_even(F.col("__t"), F.col("__n"), 6).alias("mean_score"))
-    return r.join(stats, "movie_id").select(
+    folder = new_folder(spark, "title-stats")
+    stats.write.parquet(folder)
+    return r.join(bounded_broadcast(spark.read.parquet(folder)), "movie_id").select(
         "user_id", "movie_id", "score", "rated_at", "max_score", "min_score", "mean_score"
     )
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyflow.operators import joins, overlaps
-from tallyflow.plans import audit, tastes, usage
+from tallyflow.plans import audit, ratings, tastes, usage
 from tallyflow.workspace import new_folder, table
 
 CHANCE = random.Random(9)
@@ -117,3 +117,13 @@ def test_audit_equals_plain_counts(spark, odd):
             else:
                 assert line.unmatched is None
     assert not found
+
+
+def test_title_stats_leave_ratings_unsorted(spark, sf001, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ratings.ratings_with_title_stats(spark, sf001).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyflow.operators import joins, overlaps
-from tallyflow.plans import audit, ratings, tastes, usage
+from tallyflow.plans import audit, ratings, tastes, usage, words
 from tallyflow.workspace import new_folder, table
 
 CHANCE = random.Random(9)
@@ -127,3 +127,19 @@ def test_title_stats_leave_ratings_unsorted(spark, sf001, capsys):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "Sort" not in plan
+
+
+def test_keywords_with_few_common_words(spark, tmp_path, monkeypatch):
+    texts = {d: CHANCE.choices([f"w{i}" for i in range(d % 40 + 1)], k=30) for d in range(80)}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in texts.items()], "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    holders = {w: sum(w in t for t in texts.values()) for t in texts.values() for w in t}
+    expected = []
+    for d, t in texts.items():
+        weights = sorted((-round(t.count(w) * np.log(80 / holders[w]), 6), w) for w in set(t))
+        expected += [(d, r, w, t.count(w), -weight) for r, (weight, w) in enumerate(weights[:5], 1)]
+    for most in (0, 5, 500):
+        monkeypatch.setattr(words, "COMMON_WORDS", most)
+        found = sorted(map(tuple, words.document_keywords(spark, str(tmp_path)).collect()))
+        assert [f[:4] for f in found] == [e[:4] for e in sorted(expected)]
+        assert np.allclose([f[4] for f in found], [e[4] for e in sorted(expected)], atol=2e-6)

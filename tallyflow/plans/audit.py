@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,20 +14,25 @@ from tallyflow.workspace import table
 SOURCE_TABLES = ["viewers", "films", "ratings", "topic_log", "blocked_ips", "cell_store", "score_lines", "usage_log"]
 #: Columns that refer to a column of another table.
 REFERENCES = {("ratings", "user_id"): ("viewers", "user_id"), ("ratings", "movie_id"): ("films", "movie_id")}
+#: Rows whose different values one task holds at a time.
+TASK_ROWS = 100_000
 
 
 def column_audit(df: DataFrame, name: str) -> DataFrame:
     """One row per column of ``df``: rows, repeated rows, nulls, blank texts and different values.
 
-    All figures come from one aggregation, which first reduces every task's
-    rows to different values.
+    Equal rows are first brought together, about ``TASK_ROWS`` rows to a task however
+    the table is stored, and count as one row with its copies from then on.
     """
-    figures = [F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("whole")]
+    tasks = math.ceil(df.count() / TASK_ROWS) or 1
+    whole = df.repartition(tasks, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("__copies"))), F.lit(0))
+    figures = [copies(F.lit(True)).alias("rows"), F.count(F.lit(1)).alias("whole")]
     for i, field in enumerate(df.schema):
         c = F.col(field.name)
-        blank = F.count_if(trim_ws(c) == "") if isinstance(field.dataType, T.StringType) else F.lit(None).cast("bigint")
-        figures += [F.count(c).alias(f"filled{i}"), blank.alias(f"blanks{i}"), F.count_distinct(c).alias(f"distinct{i}")]
-    one = df.agg(*figures)
+        blank = copies(trim_ws(c) == "") if isinstance(field.dataType, T.StringType) else F.lit(None).cast("bigint")
+        figures += [copies(c.isNotNull()).alias(f"filled{i}"), blank.alias(f"blanks{i}"), F.count_distinct(c).alias(f"distinct{i}")]
+    one = whole.agg(*figures)
     lines = [
         F.struct(
             F.lit(name).alias("table_name"),

@@ -143,3 +143,15 @@ def test_keywords_with_few_common_words(spark, tmp_path, monkeypatch):
         found = sorted(map(tuple, words.document_keywords(spark, str(tmp_path)).collect()))
         assert [f[:4] for f in found] == [e[:4] for e in sorted(expected)]
         assert np.allclose([f[4] for f in found], [e[4] for e in sorted(expected)], atol=2e-6)
+
+
+def test_audit_deals_out_large_tables(spark, monkeypatch, capsys):
+    rows = spark.range(100).selectExpr("id % 30 as a", "if(id % 7 = 0, null, string(id % 20)) as b").coalesce(1)
+    whole = sorted(map(tuple, audit.column_audit(rows, "t").collect()))
+    monkeypatch.setattr(audit, "TASK_ROWS", 10)
+    dealt = audit.column_audit(rows, "t")
+    dealt.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(tuple, dealt.collect())) == whole
+    empty = audit.column_audit(rows.where("a < 0"), "t").collect()
+    assert [tuple(r)[2:] for r in empty] == [(0, 0, 0, None, 0), (0, 0, 0, 0, 0)]

@@ -57,9 +57,11 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest id."""
     rows, row_id = _numbered(docs)
-    groups = near_duplicates(rows, row_id).select(row_id, "component_id").join(rows.select(row_id, "doc_id"), row_id)
+    groups = saved(near_duplicates(rows, row_id).select(row_id, "component_id").join(rows.select(row_id, "doc_id"), row_id), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_id))[row_id].alias(row_id)
-    return rows.join(groups.groupBy("component_id").agg(first).select(row_id), row_id, "left_semi").select(docs.columns)
+    # Most rows stay: the others are saved, and Spark sends them to the texts if they are few.
+    others = saved(groups.join(groups.groupBy("component_id").agg(first), row_id, "left_anti").select(row_id), "repeated-rows")
+    return rows.join(others, row_id, "left_anti").select(docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -176,7 +176,8 @@ def shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame, size: int
         found = [shingle_set(t, size) for t in texts]
         return [pa.array([content_id(s) for s in found], pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
 
-    ids = nodes.join(wanted, F.col("content") == F.col("node")).select(id_col).distinct()
+    # Saved, so that Spark knows their size and sends a small number of them to the texts, not the texts to them.
+    ids = saved(nodes.join(wanted, F.col("content") == F.col("node")).select(id_col).distinct(), "compared-texts")
     texts = docs.select(id_col, text_col).join(ids, id_col, "left_semi")
     known = map_texts(texts, id_col, text_col, "node bigint, shingles array<bigint>", sets).drop(id_col)
     return saved(known.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
@@ -222,17 +223,19 @@ def near_duplicates(
     counts = saved(shared.groupBy("key").count(), "bucket-sizes")
 
     limit = distance_limit(SYMBOLS, percent)
-    sets_of = lambda wanted: shingle_sets(wanted.distinct(), docs, nodes, shingle_words, id_col, text_col)
     pairs = saved(closest_pairs(bucket_cells(shared.join(traits, "node"), counts), limit), "closest-pairs")
-    links = saved(confirmed(pairs, sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b"))), percent), "links")
+    # A text's least distance in a bucket is among these pairs, so texts without one have no other within the limit.
+    close = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sets = shingle_sets(close, docs, nodes, shingle_words, id_col, text_col)
+    links = saved(confirmed(pairs, sets, percent), "links")
 
     groups = connected_components(links)
-    grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = shared.join(close, "node", "left_semi").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     undecided = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"))
     undecided = saved(undecided.where("low != high").select("key", "count"), "undecided-buckets")
     members = grouped.join(undecided.select("key"), "key", "left_semi").join(traits, "node")
-    sets = sets_of(members.select("node"))
-    pairs = saved(open_pairs(bucket_cells(with_shareable(members, sets), undecided), limit, percent), "open-pairs")
+    compared = sets.join(members.select("node").distinct(), "node", "left_semi")
+    pairs = saved(open_pairs(bucket_cells(with_shareable(members, compared), undecided), limit, percent), "open-pairs")
     more = confirmed(pairs, sets, percent)
     groups = connected_components(links.union(more)).withColumnRenamed("node", "content")
 

@@ -46,6 +46,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_near_duplicates_read_compared_texts_once(spark, monkeypatch):
+    words = prose(100).split()
+    # Neighbours in this chain are alike; texts further apart share buckets without being linked directly.
+    texts = {i: " ".join(["new"] * i + words[i:]) for i in range(0, 40, 4)} | {100 + i: prose(60) for i in range(20)}
+    read = []
+    mapped = near_duplicates.map_texts
+    monkeypatch.setattr(near_duplicates, "map_texts", lambda docs, *args: read.append(docs.count()) or mapped(docs, *args))
+    found = near_duplicates.near_duplicates(frame(spark, texts.items())).collect()
+    assert {r.doc_id for r in found if r.component_id == 0} == set(range(0, 40, 4))
+    assert len(read) == 2 and read[1] <= 10
+
+
 def test_near_vectors_equal_all_pairs(spark):
     chance = np.random.default_rng(6)
     centres = chance.normal(size=(40, 16))

@@ -61,8 +61,10 @@ QUALIFY row_number() OVER w <= 10
 
 #: Groups of viewers that rank titles alike; factors of a title; ratings that outweigh a prior at the mean.
 TASTES, FACTORS, PRIOR = 20, 8, 25.0
-#: Part of the ratings, the latest, that is held out to judge the model.
-HELD_OUT = 0.1
+#: Part of the ratings, the latest, that is held out to judge the model; error of a quantile in time.
+HELD_OUT, QUANTILE_ERROR = 0.1, 0.001
+#: Length of the first part of a taste's list, as a multiple of the titles asked for; few viewers need more.
+SHORT_LIST = 8
 
 
 @dataclass
@@ -92,21 +94,20 @@ def learn_tastes(scores: DataFrame) -> TasteModel:
     mean = scores.agg(F.avg("score")).first()[0] or 0.0
     above = F.sum("rest") / (F.count(F.lit(1)) + PRIOR)
     rest = scores.withColumn("rest", F.col("score") - mean)
-    titles = _saved(rest.groupBy("movie_id").agg(above.alias("lift")), "title-lifts")
-    rest = rest.join(titles, "movie_id").withColumn("rest", F.col("rest") - F.col("lift"))
-    leans = _saved(rest.groupBy("user_id").agg(above.alias("lean")), "viewer-leans")
     # The factor model takes 32-bit ids.
-    numbered = lambda df, key, name: _saved(global_positions(df.select(key), [F.asc(key)], name).withColumn(name, F.col(name).cast("int")), name)
-    users, items = numbered(leans, "user_id", "user"), numbered(titles, "movie_id", "item")
-    rest = rest.join(leans, "user_id").join(users, "user_id").join(items, "movie_id")
-    rest = _saved(rest.select("user", "item", (F.col("rest") - F.col("lean")).cast("float").alias("rest")), "rests")
+    numbered = lambda df, key, name: _saved(global_positions(df, [F.asc(key)], name).withColumn(name, F.col(name).cast("int")), name)
+    titles = numbered(_saved(rest.groupBy("movie_id").agg(above.alias("lift")), "title-lifts"), "movie_id", "item")
+    rest = rest.join(titles, "movie_id").withColumn("rest", F.col("rest") - F.col("lift"))
+    leans = numbered(_saved(rest.groupBy("user_id").agg(above.alias("lean")), "viewer-leans"), "user_id", "user")
+    rest = rest.join(leans, "user_id").select("user", "item", (F.col("rest") - F.col("lean")).cast("float").alias("rest"))
+    rest, items, titles = _saved(rest, "rests"), titles.select("item", "movie_id"), titles.select("movie_id", "lift")
     if rest.isEmpty():
-        return TasteModel(mean, leans.withColumn("taste", F.lit(0)), titles, titles.select(F.lit(0).alias("taste"), "movie_id", F.lit(0.0).alias("fit")))
+        return TasteModel(mean, leans.select("user_id", "lean", F.lit(0).alias("taste")), titles, titles.select(F.lit(0).alias("taste"), "movie_id", F.lit(0.0).alias("fit")))
 
     model = ALS(rank=FACTORS, maxIter=5, regParam=0.3, userCol="user", itemCol="item", ratingCol="rest", seed=3).fit(rest)
     vectors = model.userFactors.select(F.col("id").alias("user"), array_to_vector(F.col("features").cast("array<double>")).alias("features"))
     groups = KMeans(k=TASTES, maxIter=10, seed=3).fit(vectors)
-    viewers = groups.transform(vectors).select("user", F.col("prediction").alias("taste")).join(users, "user").join(leans, "user_id")
+    viewers = groups.transform(vectors).select("user", F.col("prediction").alias("taste")).join(leans, "user")
     centres = F.array(*[F.array(*map(F.lit, c.tolist())) for c in groups.clusterCenters()])
     fit = lambda centre: F.aggregate(F.zip_with(centre, "features", lambda a, b: a * b), F.lit(0.0).cast("double"), lambda s, x: s + x)
     fits = model.itemFactors.select(F.col("id").alias("item"), F.posexplode(F.transform(centres, fit)).alias("taste", "fit"))
@@ -124,29 +125,63 @@ def standing_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend(model: TasteModel, seen: DataFrame, k: int = 10) -> DataFrame:
     """For every viewer of the model the ``k`` titles with the highest prediction that are not in ``seen``.
 
-    ``seen`` holds viewers and titles.  A viewer who has seen n titles needs
-    no more than the first n + k of the taste's list, so the rows read grow with
-    the ratings, not with viewers times titles.
+    ``seen`` holds viewers and titles, repeats allowed.  Most viewers find
+    ``k`` titles at the head of their taste's list, so only ratings of the
+    titles there are shuffled.  The others, who have seen n titles, read the
+    first n + k places.
     """
     scored = model.fits.join(model.titles, "movie_id").select("taste", "movie_id", (F.lit(model.mean) + F.col("lift") + F.col("fit")).alias("score"))
     ordered = global_positions(scored, [F.asc("taste"), F.desc("score"), F.asc("movie_id")])
-    starts = ordered.groupBy("taste").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("titles"))
+    starts = F.broadcast(ordered.groupBy("taste").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("titles")))
     listed = ordered.join(starts, "taste").select("taste", (F.col("pos") - F.col("start")).alias("place"), "movie_id", "score")
-    counts = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+
+    head = _saved(listed.where(F.col("place") < SHORT_LIST * k), "list-heads")
+    taken = seen.join(F.broadcast(head.select("movie_id").distinct()), "movie_id", "left_semi").join(model.viewers.select("user_id", "taste"), "user_id")
+    taken = taken.join(F.broadcast(head), ["taste", "movie_id"]).groupBy("user_id").agg(F.collect_set("place").alias("taken"))
+    places = F.sequence(F.lit(0).cast("bigint"), F.least(F.lit(SHORT_LIST * k), "titles") - 1)
+    unseen = F.slice(F.array_except(places, F.coalesce("taken", F.array().cast("array<bigint>"))), 1, k)
+    viewers = model.viewers.join(taken, "user_id", "left").join(starts, "taste").select("user_id", "lean", "taste", "titles", unseen.alias("unseen"))
+    viewers = _saved(viewers, "unseen-places")
+    ends = (F.size("unseen") < k) & (F.col("titles") > SHORT_LIST * k)
+    found = viewers.where(~ends).select("user_id", "lean", "taste", F.posexplode("unseen").alias("rank", "place"))
+    found = found.withColumn("rank", F.col("rank") + 1).join(F.broadcast(head), ["taste", "place"])
+
+    busy = viewers.where(ends).drop("unseen")
+    seen = seen.join(busy, "user_id", "left_semi")
     far = F.least(F.coalesce("n", F.lit(0)) + k, "titles")
-    reading = model.viewers.join(counts, "user_id", "left").join(starts, "taste")
+    reading = busy.join(seen.groupBy("user_id").agg(F.count_distinct("movie_id").alias("n")), "user_id", "left")
     reading = reading.select("user_id", "lean", "taste", F.explode(F.sequence(F.lit(0).cast("bigint"), far - 1)).alias("place"))
     open_titles = reading.join(listed, ["taste", "place"]).join(seen, ["user_id", "movie_id"], "left_anti")
-    best = top_n_per_group(open_titles, ["user_id"], [F.asc("place")], k)
+    best = found.unionByName(top_n_per_group(open_titles, ["user_id"], [F.asc("place")], k))
     return best.select("user_id", "rank", "movie_id", (F.col("lean") + F.col("score")).alias("predicted"))
 
 
+def split_in_time(scores: DataFrame, part: float = HELD_OUT) -> tuple[DataFrame, DataFrame]:
+    """The earlier ``scores`` and the latest ``part`` of them, by ``rated_at``, then viewer and title.
+
+    Two quantiles enclose the last of the earlier rows, so only the rows between them are sorted.
+    """
+    total = scores.count()
+    first = int(total * (1 - part))
+    if not first:
+        return scores.limit(0), scores
+    time = F.col("rated_at").cast("double")
+    near = [(first - 1) / total - 2 * QUANTILE_ERROR, (first + 1) / total + 2 * QUANTILE_ERROR]
+    low, high = scores.select(time.alias("time")).approxQuantile("time", [max(near[0], 0.0), min(near[1], 1.0)], QUANTILE_ERROR)
+    before = scores.where(time < low).count()
+    between = global_positions(scores.where(time.between(low, high)).select("rated_at", "user_id", "movie_id"), [F.asc("rated_at"), F.asc("user_id"), F.asc("movie_id")])
+    last = between.where(F.col("pos") == first - before).first()
+    same = F.col("rated_at") == last.rated_at
+    after = F.struct("user_id", "movie_id") > F.struct(F.lit(last.user_id).alias("user_id"), F.lit(last.movie_id).alias("movie_id"))
+    later = (F.col("rated_at") > last.rated_at) | (same & after)
+    return scores.where(~later), scores.where(later)
+
+
 def held_out_predictions(scores: DataFrame) -> DataFrame:
     """The latest part of the ratings, each predicted from all earlier ones, with the mean of those as ``baseline``."""
-    ordered = _saved(global_positions(scores, [F.asc("rated_at"), F.asc("user_id"), F.asc("movie_id")]), "scores-in-time")
-    first = int(ordered.count() * (1 - HELD_OUT))
-    model = learn_tastes(ordered.where(F.col("pos") <= first))
-    later = ordered.where(F.col("pos") > first).select("user_id", "movie_id", "score", "rated_at")
+    earlier, later = split_in_time(scores)
+    model = learn_tastes(earlier)
+    later = later.select("user_id", "movie_id", "score", "rated_at")
     return model.predict(later).withColumn("baseline", F.lit(model.mean)).select("user_id", "movie_id", "rated_at", "score", "predicted", "baseline")
 
 
@@ -157,6 +192,5 @@ def viewer_recommendations(spark: SparkSession, tables_dir: str, held_out: str |
     """
     scores = _saved(standing_scores(spark, tables_dir), "standing-scores")
     held_out_predictions(scores).write.parquet(held_out or new_folder(spark, "held-out-ratings"))
-    seen = ratings(spark, tables_dir).select("user_id", "movie_id").distinct()
-    best = recommend(learn_tastes(scores), seen)
+    best = recommend(learn_tastes(scores), ratings(spark, tables_dir).select("user_id", "movie_id"))
     return best.join(films(spark, tables_dir).select("movie_id", "title"), "movie_id").select("user_id", "rank", "movie_id", "title", "predicted")

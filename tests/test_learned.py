@@ -60,6 +60,38 @@ def test_recommendations_learn_tastes(spark):
         assert np.allclose([p for *_, p in found[u]], [-p for p, _ in best])
 
 
+def test_recommendations_beyond_the_head_of_the_list(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "SHORT_LIST", 2)
+    fits = {(t, m): CHANCE.random() for t in range(2) for m in range(40)}
+    tables = [
+        spark.createDataFrame([(u, u / 8, u % 2) for u in range(12)], "user_id bigint, lean double, taste int"),
+        spark.createDataFrame([(m, 0.0) for m in range(40)], "movie_id bigint, lift double"),
+        spark.createDataFrame([(t, m, f) for (t, m), f in fits.items()], "taste int, movie_id bigint, fit double"),
+    ]
+    # From a viewer without ratings to one who has seen all titles.
+    seen = {u: CHANCE.sample(range(40), min(u * 4, 40)) for u in range(12)}
+    pairs = spark.createDataFrame([(u, m) for u, ms in seen.items() for m in ms * 2], "user_id bigint, movie_id bigint")
+    expected = []
+    for u, ms in seen.items():
+        best = sorted((-fits[u % 2, m], m) for m in range(40) if m not in ms)[:3]
+        expected += [(u, r, m, u / 8 + (3.0 - f)) for r, (f, m) in enumerate(best, 1)]
+    assert sorted(map(tuple, tastes.recommend(tastes.TasteModel(3.0, *tables), pairs, 3).collect())) == expected
+
+
+def test_latest_scores_are_split_off_without_sorting_all(spark, monkeypatch):
+    sorted_rows = []
+    number = tastes.global_positions
+    monkeypatch.setattr(tastes, "global_positions", lambda df, *args: sorted_rows.append(df.count()) or number(df, *args))
+    monkeypatch.setattr(tastes, "learn_tastes", lambda earlier: tastes.TasteModel(0.0, *(spark.createDataFrame([], s) for s in (
+        "user_id bigint, lean double, taste int", "movie_id bigint, lift double", "taste int, movie_id bigint, fit double"))))
+    for n, times in [(1, 5), (2, 5), (19, 3), (4000, 1), (4000, 3000)]:
+        rows = [(CHANCE.randrange(times), i % 50, i // 50) for i in range(n)]
+        scores = spark.createDataFrame(rows, "rated_at bigint, user_id bigint, movie_id bigint").withColumn("score", F.lit(3.0))
+        found = tastes.held_out_predictions(scores).select("rated_at", "user_id", "movie_id").collect()
+        assert sorted(map(tuple, found)) == sorted(rows)[int(n * 0.9):]
+    assert sorted_rows[-1] < 100
+
+
 def test_recommendations_of_the_ratings(spark, sf001):
     held_out = new_folder(spark, "held-out")
     found = tastes.viewer_recommendations(spark, sf001, held_out)
